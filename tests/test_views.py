@@ -1,0 +1,14 @@
+"""The twelve curated and KPI views against their reference statements."""
+
+import pytest
+
+from claimsight import jobs
+from claimsight.plans.views import ALL_VIEWS
+from claimsight.reference_sql import reference_sql
+
+from compare import assert_same_rows
+
+
+@pytest.mark.parametrize("name", ALL_VIEWS)
+def test_view_matches_reference(spark, sf_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf_dir), reference_sql(name), sf_dir)
