@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsight.plans import dashboards
 from claimsight.plans.views import ViewSet
 from claimsight.sources.tables import load_tables
 
@@ -68,3 +69,163 @@ def underwriter_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjuster_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _views(spark, data_dir).adjuster_performance
+
+
+# Executive summary
+
+
+def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dashboards.portfolio_kpis(t.policies, t.claims)
+
+
+def loss_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.loss_ratio_trend(_views(spark, data_dir).loss_ratio_monthly)
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.product_mix(load_tables(spark, data_dir).policies)
+
+
+def top_loss_states(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    return dashboards.top_loss_states(_views(spark, data_dir).geographic_summary, k)
+
+
+def premium_vs_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dashboards.premium_vs_losses(t.policies, t.claims)
+
+
+def premium_vs_losses_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.premium_vs_losses_long(premium_vs_losses(spark, data_dir))
+
+
+def loss_ratio_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.loss_ratio_by_product(_views(spark, data_dir).loss_ratio_monthly)
+
+
+def executive_summary_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dashboards.page_summary(dashboards.executive_summary_page(ViewSet(t), t))
+
+
+# Underwriting dashboard
+
+
+def underwriting_slice(spark: SparkSession, data_dir: str, products=None, start=None,
+                       end=None) -> DataFrame:
+    return dashboards.underwriting_slice(
+        _views(spark, data_dir).kpi_underwriting, products, start, end)
+
+
+def underwriting_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.underwriting_headline(underwriting_slice(spark, data_dir))
+
+
+def decision_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.decision_breakdown(underwriting_slice(spark, data_dir))
+
+
+def monthly_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.monthly_approval_rate(underwriting_slice(spark, data_dir))
+
+
+def decision_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.decision_risk_matrix(_views(spark, data_dir).underwriting_detail)
+
+
+def underwriter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.underwriter_leaderboard(_views(spark, data_dir).underwriter_performance)
+
+
+def underwriting_page(spark: SparkSession, data_dir: str, products=None, start=None,
+                      end=None) -> DataFrame:
+    return dashboards.page_summary(
+        dashboards.underwriting_page(_views(spark, data_dir), products, start, end))
+
+
+# Claims dashboard
+
+
+def claims_slice(spark: SparkSession, data_dir: str, claim_types=None,
+                 products=None) -> DataFrame:
+    return dashboards.claims_slice(_views(spark, data_dir).kpi_claims, claim_types, products)
+
+
+def claims_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.claims_headline(claims_slice(spark, data_dir))
+
+
+def claim_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.claim_status_breakdown(claims_slice(spark, data_dir))
+
+
+def claims_by_type_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.claims_by_type_product(claims_slice(spark, data_dir))
+
+
+def monthly_claims_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.monthly_claims_trend(claims_slice(spark, data_dir))
+
+
+def fraud_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.fraud_heatmap(_views(spark, data_dir).fraud_summary)
+
+
+def adjuster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.adjuster_leaderboard(_views(spark, data_dir).adjuster_performance)
+
+
+def claims_page(spark: SparkSession, data_dir: str, claim_types=None,
+                products=None) -> DataFrame:
+    return dashboards.page_summary(
+        dashboards.claims_page(_views(spark, data_dir), claim_types, products))
+
+
+# Risk insights dashboard
+
+
+def risk_factor_profile(spark: SparkSession, data_dir: str, product=None) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dashboards.risk_factor_profile(t.risk_factors, t.policies, product)
+
+
+def customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.customer_risk(_views(spark, data_dir).customer_360)
+
+
+def risk_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.risk_headline(customer_risk(spark, data_dir))
+
+
+def risk_factor_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.risk_factor_heatmap(risk_factor_profile(spark, data_dir))
+
+
+def credit_band_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.credit_band_loss(customer_risk(spark, data_dir))
+
+
+def age_band_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.age_band_risk(customer_risk(spark, data_dir))
+
+
+def top_risk_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return dashboards.top_risk_factors(risk_factor_profile(spark, data_dir), k)
+
+
+def high_risk_policies(spark: SparkSession, data_dir: str, threshold: float = 80,
+                       k: int = 100) -> DataFrame:
+    return dashboards.high_risk_policies(
+        _views(spark, data_dir).underwriting_detail, threshold, k)
+
+
+def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = _views(spark, data_dir)
+    return dashboards.filter_domains(v.kpi_underwriting, v.kpi_claims,
+                                     risk_factor_profile(spark, data_dir))
+
+
+def risk_insights_page(spark: SparkSession, data_dir: str, product=None) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dashboards.page_summary(dashboards.risk_insights_page(ViewSet(t), t, product))

@@ -13,8 +13,7 @@ _PACKAGES = ("claimsight.plans", "claimsight.operators", "claimsight.sources",
              "claimsight.streaming")
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference statement of query ``name``."""
+def _read(name: str) -> str:
     for pkg in _PACKAGES:
         f = resources.files(pkg).joinpath(f"{name}.sql")
         if f.is_file():
@@ -22,6 +21,27 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
+def reference_sql(name: str) -> str:
+    """Text of the reference statement of query ``name``, as one self-contained query.
+
+    A statement may start with a ``-- uses: a, b`` line naming other statements it reads
+    as relations; those are inlined as common table expressions in front of it.
+    """
+    body = _read(name)
+    uses: list[str] = []
+    for line in body.splitlines():
+        if line.startswith("-- uses:"):
+            uses = [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+    if not uses:
+        return body
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    rest = "\n".join(lines).strip()
+    ctes = ",\n".join(f"{u} AS (\n{reference_sql(u)}\n)" for u in uses)
+    if rest[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{rest[4:].lstrip()}"
+    return f"WITH {ctes}\n{rest}"
+
+
 def available() -> list[str]:
     """Names of all queries that have a reference statement."""
     out = []
