@@ -6,8 +6,13 @@ returns the lazy result DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsight.functions import expr
+from claimsight.operators import audit, rules
+
 from claimsight.plans import dashboards
 from claimsight.plans.views import ViewSet
 from claimsight.sources.tables import load_tables
@@ -229,3 +234,56 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_insights_page(spark: SparkSession, data_dir: str, product=None) -> DataFrame:
     t = load_tables(spark, data_dir)
     return dashboards.page_summary(dashboards.risk_insights_page(ViewSet(t), t, product))
+
+
+# Audits
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.row_counts(load_tables(spark, data_dir))
+
+
+def tombstone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.tombstone_counts(load_tables(spark, data_dir))
+
+
+def key_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.key_high_water(load_tables(spark, data_dir))
+
+
+def find_claims(spark: SparkSession, data_dir: str, after_id=None, pattern="CLM-%-9%",
+                number=None, k: int = 10) -> DataFrame:
+    return audit.find_claims(load_tables(spark, data_dir).claims, after_id, pattern, number, k)
+
+
+def recently_updated(spark: SparkSession, data_dir: str, table: str = "claims", now=None,
+                     minutes: int = 5) -> DataFrame:
+    return audit.recently_updated(load_tables(spark, data_dir)[table], now, minutes)
+
+
+def live_rows(spark: SparkSession, data_dir: str, table: str = "claims",
+              strict: bool = False) -> DataFrame:
+    df = load_tables(spark, data_dir)[table]
+    return expr.strict(df) if strict else expr.live(df)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.constraint_violations(load_tables(spark, data_dir))
+
+
+# Business rules
+
+
+def assign_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.assign_risk_tier(load_tables(spark, data_dir).policies)
+
+
+def assign_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return rules.assign_business_keys(t.policies, t.claims, t.underwriters, t.adjusters)
+
+
+def assess_claims(spark: SparkSession, data_dir: str,
+                  settlement_factor: Decimal = Decimal("0.8")) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return rules.assess_claims(t.claims, t.policies, settlement_factor)
