@@ -9,9 +9,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsight.functions import expr
-from claimsight.operators import audit, rules
+from claimsight.operators import audit, cdc, rules
+from claimsight.sources import storage
 
 from claimsight.plans import dashboards
 from claimsight.plans.views import ViewSet
@@ -287,3 +289,60 @@ def assess_claims(spark: SparkSession, data_dir: str,
                   settlement_factor: Decimal = Decimal("0.8")) -> DataFrame:
     t = load_tables(spark, data_dir)
     return rules.assess_claims(t.claims, t.policies, settlement_factor)
+
+
+# Change capture
+
+
+def apply_changes(spark: SparkSession, data_dir: str, table: str = "claims") -> DataFrame:
+    """Apply the whole feed to one table; writes the table and the set-aside events."""
+    t = load_tables(spark, data_dir)
+    ev = t.change_events.filter(F.col("source_table") == table)
+    classified = cdc.classify_events(ev, t, [table])
+    run = storage.new_run_dir(spark, "apply_changes")
+    storage.write_parquet(cdc.quarantine(classified), f"{run}/quarantine")
+    updated = cdc.merge_changes(t[table], cdc.parse_images(cdc.valid_events(classified), table),
+                                table)
+    return storage.write_parquet(updated, f"{run}/tables/{table}")
+
+
+def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the whole feed; writes and returns the set-aside events with reasons."""
+    t = load_tables(spark, data_dir)
+    classified = cdc.classify_events(t.change_events, t)
+    run = storage.new_run_dir(spark, "quarantine")
+    return storage.write_parquet(cdc.quarantine(classified), f"{run}/quarantine")
+
+
+def table_as_of(spark: SparkSession, data_dir: str, table: str = "claims",
+                at: str = "2026-12-15 00:00:00") -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return cdc.table_as_of(t[table], t.change_events, table, at)
+
+
+def claim_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return cdc.claim_status_history(t.claims, t.change_events)
+
+
+def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to all six fed tables, write them, and reconcile counts per table."""
+    t = load_tables(spark, data_dir)
+    applied, classified = cdc.apply_feed(t, t.change_events)
+    run = storage.new_run_dir(spark, "apply_change_batch")
+    classified = storage.write_parquet(classified, f"{run}/classified")
+    storage.write_parquet(cdc.quarantine(classified), f"{run}/quarantine")
+    written = {name: storage.write_parquet(df, f"{run}/tables/{name}")
+               for name, df in applied.items()}
+    return cdc.batch_report(t, written, classified)
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every table before and after the whole feed is applied."""
+    t = load_tables(spark, data_dir)
+    applied, _ = cdc.apply_feed(t, t.change_events)
+    before = audit.row_counts(t).withColumnRenamed("cnt", "before_cnt")
+    after = audit.row_counts(t.replace(**applied)).withColumnRenamed("cnt", "after_cnt")
+    return before.join(after, "tbl").select(
+        "tbl", "before_cnt", "after_cnt", (F.col("after_cnt") - F.col("before_cnt"))
+        .alias("difference"))
