@@ -7,17 +7,18 @@ returns the lazy result DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, rules
-from claimsight.sources import storage
-
-from claimsight.plans import dashboards
+from claimsight.operators import audit, cdc, mutations, rules
+from claimsight.plans import catalog, dashboards
 from claimsight.plans.views import ViewSet
-from claimsight.sources.tables import load_tables
+from claimsight.sources import csv_io, landing, storage
+from claimsight.sources.tables import Tables, load_tables
 
 
 def _views(spark: SparkSession, data_dir: str) -> ViewSet:
@@ -346,3 +347,148 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "tbl").select(
         "tbl", "before_cnt", "after_cnt", (F.col("after_cnt") - F.col("before_cnt"))
         .alias("difference"))
+
+
+# Table mutations.  Each takes a DataFrame of requests, writes the rewritten table(s)
+# to a fresh folder under the shared root, and returns the per-request outcome.
+
+
+def _write_tables(spark: SparkSession, job: str, frames: dict) -> str:
+    run = storage.new_run_dir(spark, job)
+    for name, df in frames.items():
+        storage.write_parquet(df, f"{run}/{name}")
+    return run
+
+
+def insert_rows(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Append claim requests; writes the appended claims table and the outcome."""
+    t = load_tables(spark, data_dir)
+    outcome, appended = mutations.insert_rows(t.claims, requests)
+    run = _write_tables(spark, "insert_rows", {"claims": appended})
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+def transition_claims(spark: SparkSession, data_dir: str, requests: DataFrame,
+                      factor: Decimal = Decimal("0.8")) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    outcome, updated = mutations.transition_claims(t.claims, requests, factor)
+    run = _write_tables(spark, "transition_claims", {"claims": updated})
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+def change_policy_status(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    outcome, updated = mutations.change_policy_status(t.policies, requests)
+    run = _write_tables(spark, "change_policy_status", {"policies": updated})
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+def update_addresses(spark: SparkSession, data_dir: str, patches: DataFrame) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    outcome, updated = mutations.update_addresses(t.customers, patches)
+    run = _write_tables(spark, "update_addresses", {"customers": updated})
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+def override_decisions(spark: SparkSession, data_dir: str, patches: DataFrame) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    outcome, updated = mutations.override_decisions(t.underwriting_decisions, patches)
+    run = _write_tables(spark, "override_decisions", {"underwriting_decisions": updated})
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+def delete_keys(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    newly, updated = mutations.delete_keys(t.risk_factors, keys)
+    run = _write_tables(spark, "delete_keys", {"risk_factors": updated})
+    return storage.write_parquet(newly, f"{run}/outcome")
+
+
+def purge_policies(spark: SparkSession, data_dir: str, keys: DataFrame,
+                   guard_children: bool = False) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    outcome, updated = mutations.purge_policies(
+        t.policies, t.risk_factors, t.underwriting_decisions, t.claims, keys, guard_children)
+    run = _write_tables(spark, "purge_policies", updated)
+    return storage.write_parquet(outcome, f"{run}/outcome")
+
+
+# Sources, sinks and publishing
+
+
+def export_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every operational table (source columns, all rows) as headed CSV files."""
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "export_csv")
+    parts = []
+    for name in schemas.TABLES:
+        csv_io.write_csv(t[name].select(*schemas.source_column_names(name)), f"{run}/{name}")
+        back = csv_io.read_csv(spark, f"{run}/{name}", name)
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows_written"))
+                     .select(F.lit(name).alias("tbl"), "rows_written"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def load_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Load the eight tables' CSV folders under ``csv_dir`` into Parquet under ``out_dir``.
+
+    Parents are loaded before children; each table replaces the previous one; rows that
+    fail to parse or lack a key are kept under ``out_dir/rejected``.  Returns the loaded
+    tables read back.
+    """
+    loaded = {}
+    for name in schemas.TABLES:
+        ok, bad = csv_io.split_rejected(csv_io.read_csv(spark, f"{csv_dir}/{name}", name), name)
+        storage.write_parquet(bad, f"{out_dir}/rejected/{name}")
+        loaded[name] = storage.write_parquet(ok, f"{out_dir}/tables/{name}")
+    return loaded
+
+
+def load_csv_tables(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the CSV folders of the eight tables and report loaded and rejected rows."""
+    run = storage.new_run_dir(spark, "load_csv")
+    loaded = load_csv(spark, csv_dir, run)
+    parts = []
+    for name in schemas.TABLES:
+        rejected = spark.read.parquet(f"{run}/rejected/{name}").agg(
+            F.count(F.lit(1)).alias("rejected"))
+        parts.append(loaded[name].agg(F.count(F.lit(1)).alias("loaded"))
+                     .crossJoin(rejected).select(F.lit(name).alias("tbl"), "loaded", "rejected"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def snapshot(spark: SparkSession, sources: dict, out_dir: str, pattern: str | None = None,
+             at=landing.DEFAULT_SNAPSHOT_AT) -> dict[str, DataFrame]:
+    """Copy every source table whose name matches ``pattern`` into landed tables."""
+    return {name: storage.write_parquet(landing.stamp(sources[name], name, at),
+                                        f"{out_dir}/{name}")
+            for name in landing.matching_tables(sources, pattern)}
+
+
+def snapshot_tables(spark: SparkSession, sources: dict, pattern: str | None = None,
+                    at=landing.DEFAULT_SNAPSHOT_AT) -> DataFrame:
+    """Snapshot the matching source tables and report rows copied per table."""
+    landed = snapshot(spark, sources, storage.new_run_dir(spark, "snapshot"), pattern, at)
+    return reduce(lambda a, b: a.unionByName(b), [
+        df.agg(F.count(F.lit(1)).alias("rows_copied")).select(F.lit(n).alias("tbl"),
+                                                              "rows_copied")
+        for n, df in landed.items()])
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the twelve views over the landed tables and report their row counts."""
+    return catalog.view_counts(catalog.publish_views(load_tables(spark, data_dir)))
+
+
+def bootstrap_warehouse(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load CSV files, land them with metadata, publish the views and report counts."""
+    run = storage.new_run_dir(spark, "bootstrap")
+    loaded = load_csv(spark, csv_dir, f"{run}/load")
+    landed = snapshot(spark, loaded, f"{run}/landed")
+    views = catalog.publish_views(Tables(spark, f"{run}/landed", landed))
+    tables = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("name"), F.lit("table").alias("kind"), "row_count")
+              for n, df in landed.items()]
+    view_rows = catalog.view_counts(views).select(
+        F.col("view").alias("name"), F.lit("view").alias("kind"), "row_count")
+    return reduce(lambda a, b: a.unionByName(b), tables).unionByName(view_rows)
