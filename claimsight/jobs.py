@@ -16,9 +16,10 @@ from claimsight import schemas
 from claimsight.functions import expr
 from claimsight.operators import audit, cdc, mutations, rules
 from claimsight.plans import catalog, dashboards
-from claimsight.plans.views import ViewSet
+from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
 from claimsight.sources.tables import Tables, load_tables
+from claimsight.streaming import feed
 
 
 def _views(spark: SparkSession, data_dir: str) -> ViewSet:
@@ -492,3 +493,69 @@ def bootstrap_warehouse(spark: SparkSession, csv_dir: str) -> DataFrame:
     view_rows = catalog.view_counts(views).select(
         F.col("view").alias("name"), F.lit("view").alias("kind"), "row_count")
     return reduce(lambda a, b: a.unionByName(b), tables).unionByName(view_rows)
+
+
+# Streaming
+
+
+FEED_FILE = "change_events.parquet"
+
+
+def _processor(spark: SparkSession, data_dir: str, state_dir: str | None, refresh=()):
+    state_dir = state_dir or storage.new_run_dir(spark, "stream")
+    return feed.ChangeFeedProcessor(spark, load_tables(spark, data_dir), state_dir, refresh)
+
+
+def _run_feed(spark: SparkSession, proc, feed_dir: str, feed_glob: str,
+              max_files_per_trigger: int | None) -> int | None:
+    proc.run(feed.read_feed_stream(spark, feed_dir, feed_glob, max_files_per_trigger))
+    return proc.last_committed()
+
+
+def _with_seq(df: DataFrame) -> DataFrame:
+    return df if "_seq" in df.columns else df.withColumn("_seq", F.lit(None).cast("bigint"))
+
+
+def stream_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                   feed_dir: str | None = None, feed_glob: str = FEED_FILE,
+                   max_files_per_trigger: int | None = None, table: str = "claims") -> DataFrame:
+    """Stream the feed into the six fed tables; returns the state of ``table``.
+
+    Run again with the same ``state_dir`` to resume where the last run stopped.
+    """
+    proc = _processor(spark, data_dir, state_dir)
+    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
+    return _with_seq(proc.table_state(table, last))
+
+
+def stream_kpi_claims(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                      feed_dir: str | None = None, feed_glob: str = FEED_FILE,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and keep the monthly claims KPIs current after every batch."""
+    proc = _processor(spark, data_dir, state_dir, refresh=["kpi_claims"])
+    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
+    if last is None:
+        return ViewSet(load_tables(spark, data_dir)).kpi_claims
+    return proc.view("kpi_claims", last)
+
+
+def refresh_on_change(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                      feed_dir: str | None = None, feed_glob: str = FEED_FILE,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and refresh all twelve views after every applied batch."""
+    proc = _processor(spark, data_dir, state_dir, refresh=ALL_VIEWS)
+    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
+    views = ViewSet(load_tables(spark, data_dir)) if last is None else None
+    return reduce(lambda a, b: a.unionByName(b), [
+        (views[n] if views is not None else proc.view(n, last))
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("view"), "row_count")
+        for n in ALL_VIEWS])
+
+
+def change_lag_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                       feed_dir: str | None = None, feed_glob: str = FEED_FILE,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and report events, late events and worst lag per table and minute."""
+    mon = feed.LagMonitor(spark, state_dir or storage.new_run_dir(spark, "lag_monitor"))
+    mon.run(feed.read_feed_stream(spark, feed_dir or data_dir, feed_glob, max_files_per_trigger))
+    return mon.result()

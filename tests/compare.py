@@ -75,3 +75,11 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
     for i, (x, y) in enumerate(zip(a, b)):
         if not all(_close(p, q) for p, q in zip(x, y)):
             raise AssertionError(f"row {i} differs:\n spark  {x}\n duckdb {y}")
+
+
+def assert_frames_equal(a, b):
+    """Two Spark DataFrames hold the same multiset of rows (columns matched by name)."""
+    b = b.select(*a.columns)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+    assert b.exceptAll(a).count() == 0
