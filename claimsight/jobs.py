@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, mutations, rules
+from claimsight.operators import audit, cdc, entity, fraud, mutations, rules
 from claimsight.plans import catalog, dashboards
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
@@ -559,3 +559,36 @@ def change_lag_monitor(spark: SparkSession, data_dir: str, state_dir: str | None
     mon = feed.LagMonitor(spark, state_dir or storage.new_run_dir(spark, "lag_monitor"))
     mon.run(feed.read_feed_stream(spark, feed_dir or data_dir, feed_glob, max_files_per_trigger))
     return mon.result()
+
+
+# Analytics
+
+
+def fraud_scoring(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Train on labeled claims outside the held-out fold and score every live claim.
+
+    The held-out area under the ROC curve is written next to the scores under the
+    shared root (``.../fraud_scoring/<run>/report``).
+    """
+    t = load_tables(spark, data_dir)
+    features = storage.write_parquet(
+        fraud.claim_features(ViewSet(t).claims_detail, t.policies),
+        f"{storage.new_run_dir(spark, 'fraud_features')}/features")
+    model = fraud.train(features, folds)
+    run = storage.new_run_dir(spark, "fraud_scoring")
+    spark.createDataFrame([(model.held_out_auc, model.held_out_positives)],
+                          "held_out_auc double, held_out_positives long") \
+        .write.mode("overwrite").parquet(f"{run}/report")
+    return storage.write_parquet(fraud.score(model, features), f"{run}/scores")
+
+
+def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live customers registered more than once, grouped by shared id hash or email."""
+    storage.shared_root(spark)
+    return entity.duplicate_customer_groups(load_tables(spark, data_dir).customers)
+
+
+def approx_policyholder_count(spark: SparkSession, data_dir: str,
+                              relative_error: float = 0.01) -> DataFrame:
+    return entity.approx_policyholder_count(load_tables(spark, data_dir).policies,
+                                            relative_error)
