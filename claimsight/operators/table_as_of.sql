@@ -4,8 +4,10 @@ WITH ev AS (
   ORDER BY _seq, received_at
 ), ok AS (
   SELECT * FROM ev
-  WHERE _op IN ('I', 'U', 'D') AND json_valid(row_image) AND json_type(row_image) = 'OBJECT'
-    AND TRY_CAST(json_extract_string(row_image, '$.claim_id') AS BIGINT) = row_key
+  WHERE _op IN ('I', 'U', 'D') AND CASE
+    WHEN row_image IS NULL OR NOT json_valid(row_image) OR json_type(row_image) <> 'OBJECT' THEN false
+    ELSE TRY_CAST(json_extract_string(row_image, '$.claim_id') AS BIGINT) IS NOT DISTINCT FROM row_key
+  END
 ), known AS (
   SELECT claim_id AS k FROM claims UNION SELECT row_key FROM ok WHERE _op = 'I'
 ), valid AS (
