@@ -66,14 +66,19 @@ def underwriting_detail(policies: DataFrame, customers: DataFrame, decisions: Da
     )
 
 
-def risk_factor_summary(risk_factors: DataFrame) -> DataFrame:
+def risk_factor_summary(risk_factors: DataFrame, chunks: int | None = None) -> DataFrame:
     """Per policy: factor counts, mean and largest impact, and the ordered factor list.
 
     A positive impact adds risk, so it counts as a negative factor.  The list is ordered
-    by absolute impact descending with the factor id as the tiebreak.
+    by absolute impact descending with the factor id as the tiebreak.  Counts and means
+    are combined map-side.  The list is built in two steps so that a policy holding a
+    large share of all factors is never sorted inside one task: rows are range-
+    partitioned on (policy, order key), each partition joins its contiguous run of each
+    policy into one chunk, and the few chunks of a policy are then joined in partition
+    order.
     """
     rf = live(risk_factors)
-    return (
+    stats = (
         rf.groupBy("policy_id")
         .agg(
             F.count(F.lit(1)).alias("total_factors"),
@@ -81,12 +86,22 @@ def risk_factor_summary(risk_factors: DataFrame) -> DataFrame:
             n_if(F.col("impact_score") <= 0).alias("positive_factors"),
             mean(F.col("impact_score")).alias("avg_impact"),
             F.max("impact_score").alias("max_impact"),
-            F.expr(
-                "listagg(concat(factor_type, ': ', factor_value), '; ') "
-                "WITHIN GROUP (ORDER BY abs(impact_score) DESC, factor_id ASC)"
-            ).alias("factor_details"),
         )
     )
+    spark = rf.sparkSession
+    parts = chunks or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = rf.select(
+        "policy_id", "factor_id", F.negative(F.abs("impact_score")).alias("_k"),
+        F.concat(F.col("factor_type"), F.lit(": "), F.col("factor_value")).alias("_d"),
+    ).repartitionByRange(parts, "policy_id", "_k", "factor_id")
+    pieces = ordered.groupBy(F.spark_partition_id().alias("_part"), "policy_id").agg(
+        F.expr("listagg(_d, '; ') WITHIN GROUP (ORDER BY _k, factor_id)").alias("_chunk"))
+    details = pieces.groupBy("policy_id").agg(
+        F.expr("listagg(_chunk, '; ') WITHIN GROUP (ORDER BY _part)").alias("factor_details"))
+    return stats.join(details, "policy_id", "left").select(
+        "policy_id", "total_factors", "negative_factors", "positive_factors", "avg_impact",
+        "max_impact", "factor_details")
 
 
 def payments_per_claim(claim_payments: DataFrame) -> DataFrame:
