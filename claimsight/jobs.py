@@ -6,6 +6,7 @@ returns the lazy result DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
@@ -328,15 +329,28 @@ def claim_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed to all six fed tables, write them, and reconcile counts per table."""
+    """Apply the feed to all six fed tables, write them, and reconcile counts per table.
+
+    Each table is merged once with change flags; the flagged rows are kept for the
+    write and for the per-table counts, so the report needs no second comparison.
+    """
     t = load_tables(spark, data_dir)
-    applied, classified = cdc.apply_feed(t, t.change_events)
     run = storage.new_run_dir(spark, "apply_change_batch")
-    classified = storage.write_parquet(classified, f"{run}/classified")
+    classified = storage.write_parquet(cdc.classify_events(t.change_events, t),
+                                       f"{run}/classified")
     storage.write_parquet(cdc.quarantine(classified), f"{run}/quarantine")
-    written = {name: storage.write_parquet(df, f"{run}/tables/{name}")
-               for name, df in applied.items()}
-    return cdc.batch_report(t, written, classified)
+    valid = cdc.valid_events(classified)
+    flagged = {name: cdc.merge_changes(t[name], cdc.parse_images(valid, name), name,
+                                       flags=True).persist()
+               for name in schemas.FED_TABLES}
+    try:
+        storage.write_many({f"{run}/tables/{name}": df.drop(*cdc.FLAG_COLUMNS)
+                            for name, df in flagged.items()})
+        report = cdc.batch_report(flagged, classified)
+        return storage.write_parquet(report, f"{run}/report")
+    finally:
+        for df in flagged.values():
+            df.unpersist()
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,59 +435,63 @@ def export_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every operational table (source columns, all rows) as headed CSV files."""
     t = load_tables(spark, data_dir)
     run = storage.new_run_dir(spark, "export_csv")
-    parts = []
-    for name in schemas.TABLES:
-        csv_io.write_csv(t[name].select(*schemas.source_column_names(name)), f"{run}/{name}")
-        back = csv_io.read_csv(spark, f"{run}/{name}", name)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows_written"))
-                     .select(F.lit(name).alias("tbl"), "rows_written"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    frames = {name: t[name].select(*schemas.source_column_names(name))
+              for name in schemas.TABLES}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        counts = dict(zip(frames, pool.map(
+            lambda item: csv_io.write_csv_counted(item[1], f"{run}/{item[0]}"),
+            frames.items())))
+    return spark.createDataFrame([(n, counts[n]) for n in schemas.TABLES],
+                                 "tbl string, rows_written bigint")
 
 
-def load_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def load_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, tuple]:
     """Load the eight tables' CSV folders under ``csv_dir`` into Parquet under ``out_dir``.
 
-    Parents are loaded before children; each table replaces the previous one; rows that
-    fail to parse or lack a key are kept under ``out_dir/rejected``.  Returns the loaded
-    tables read back.
+    Each table replaces the previous one; rows that fail to parse or lack a key are
+    kept under ``out_dir/rejected``.  Returns ``{table: (loaded table, loaded rows,
+    rejected rows)}``.  Tables are independent once parsed (references are not
+    enforced at load), so they load concurrently.
     """
-    loaded = {}
-    for name in schemas.TABLES:
-        ok, bad = csv_io.split_rejected(csv_io.read_csv(spark, f"{csv_dir}/{name}", name), name)
-        storage.write_parquet(bad, f"{out_dir}/rejected/{name}")
-        loaded[name] = storage.write_parquet(ok, f"{out_dir}/tables/{name}")
-    return loaded
+    def one(name):
+        raw = csv_io.read_csv(spark, f"{csv_dir}/{name}", name).persist()
+        try:
+            ok, bad = csv_io.split_rejected(raw, name)
+            _, rejected = storage.write_parquet_counted(bad, f"{out_dir}/rejected/{name}")
+            table, loaded = storage.write_parquet_counted(ok, f"{out_dir}/tables/{name}")
+        finally:
+            raw.unpersist()
+        return table, loaded, rejected
+
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLES)) as pool:
+        return dict(zip(schemas.TABLES, pool.map(one, schemas.TABLES)))
 
 
 def load_csv_tables(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Load the CSV folders of the eight tables and report loaded and rejected rows."""
-    run = storage.new_run_dir(spark, "load_csv")
-    loaded = load_csv(spark, csv_dir, run)
-    parts = []
-    for name in schemas.TABLES:
-        rejected = spark.read.parquet(f"{run}/rejected/{name}").agg(
-            F.count(F.lit(1)).alias("rejected"))
-        parts.append(loaded[name].agg(F.count(F.lit(1)).alias("loaded"))
-                     .crossJoin(rejected).select(F.lit(name).alias("tbl"), "loaded", "rejected"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    loaded = load_csv(spark, csv_dir, storage.new_run_dir(spark, "load_csv"))
+    return spark.createDataFrame([(n, loaded[n][1], loaded[n][2]) for n in schemas.TABLES],
+                                 "tbl string, loaded bigint, rejected bigint")
 
 
 def snapshot(spark: SparkSession, sources: dict, out_dir: str, pattern: str | None = None,
-             at=landing.DEFAULT_SNAPSHOT_AT) -> dict[str, DataFrame]:
-    """Copy every source table whose name matches ``pattern`` into landed tables."""
-    return {name: storage.write_parquet(landing.stamp(sources[name], name, at),
-                                        f"{out_dir}/{name}")
-            for name in landing.matching_tables(sources, pattern)}
+             at=landing.DEFAULT_SNAPSHOT_AT) -> dict[str, tuple]:
+    """Copy every source table whose name matches ``pattern`` into landed tables.
+
+    Returns ``{table: (landed table, rows copied)}``.
+    """
+    names = landing.matching_tables(sources, pattern)
+    written = storage.write_many({f"{out_dir}/{n}": landing.stamp(sources[n], n, at)
+                                  for n in names})
+    return {n: written[f"{out_dir}/{n}"] for n in names}
 
 
 def snapshot_tables(spark: SparkSession, sources: dict, pattern: str | None = None,
                     at=landing.DEFAULT_SNAPSHOT_AT) -> DataFrame:
     """Snapshot the matching source tables and report rows copied per table."""
     landed = snapshot(spark, sources, storage.new_run_dir(spark, "snapshot"), pattern, at)
-    return reduce(lambda a, b: a.unionByName(b), [
-        df.agg(F.count(F.lit(1)).alias("rows_copied")).select(F.lit(n).alias("tbl"),
-                                                              "rows_copied")
-        for n, df in landed.items()])
+    return spark.createDataFrame([(n, rows) for n, (_, rows) in landed.items()],
+                                 "tbl string, rows_copied bigint")
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,14 +503,14 @@ def bootstrap_warehouse(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Load CSV files, land them with metadata, publish the views and report counts."""
     run = storage.new_run_dir(spark, "bootstrap")
     loaded = load_csv(spark, csv_dir, f"{run}/load")
-    landed = snapshot(spark, loaded, f"{run}/landed")
-    views = catalog.publish_views(Tables(spark, f"{run}/landed", landed))
-    tables = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("name"), F.lit("table").alias("kind"), "row_count")
-              for n, df in landed.items()]
+    landed = snapshot(spark, {n: v[0] for n, v in loaded.items()}, f"{run}/landed")
+    views = catalog.publish_views(Tables(spark, f"{run}/landed",
+                                         {n: v[0] for n, v in landed.items()}))
+    tables = spark.createDataFrame([(n, "table", rows) for n, (_, rows) in landed.items()],
+                                   "name string, kind string, row_count bigint")
     view_rows = catalog.view_counts(views).select(
         F.col("view").alias("name"), F.lit("view").alias("kind"), "row_count")
-    return reduce(lambda a, b: a.unionByName(b), tables).unionByName(view_rows)
+    return tables.unionByName(view_rows)
 
 
 # Streaming

@@ -103,7 +103,7 @@ def parse_images(events: DataFrame, table: str) -> DataFrame:
 
 
 def merge_changes(current: DataFrame, events: DataFrame, table: str,
-                  earliest_arrival: bool = False) -> DataFrame:
+                  earliest_arrival: bool = False, flags: bool = False) -> DataFrame:
     """Apply parsed, valid events of ``table`` to its current state.
 
     ``current`` is a landed table (optionally with ``_seq`` from earlier applications).
@@ -111,6 +111,9 @@ def merge_changes(current: DataFrame, events: DataFrame, table: str,
     are not in ``current`` are dropped.  ``_inserted_at`` keeps the current value; with
     ``earliest_arrival`` (incremental application, where ``current`` already holds
     earlier arrivals) it is the earliest of the current value and the new arrivals.
+    With ``flags``, four columns describe each row's change for reporting: ``_was_present``
+    (the key existed before), ``_was_deleted`` (its previous flag), ``_applied_op`` (the
+    operation of the applied event, NULL if none applied) and ``_image_changed``.
     """
     key = schemas.PRIMARY_KEY[table]
     cols = schemas.source_column_names(table)
@@ -141,6 +144,15 @@ def merge_changes(current: DataFrame, events: DataFrame, table: str,
         F.when(newer, F.col("_last._op") == "D").otherwise(F.col("_deleted")).alias("_deleted"),
         F.when(newer, F.col("_ev_seq")).otherwise(F.col("_seq")).alias("_seq"),
     ]
+    if flags:
+        old = F.struct(*[F.col(c) for c in cols if c != key])
+        new = F.struct(*[F.col(f"_last._img.{c}") for c in cols if c != key])
+        out += [
+            F.col("_present").isNotNull().alias("_was_present"),
+            F.col("_deleted").alias("_was_deleted"),
+            F.when(newer, F.col("_last._op")).alias("_applied_op"),
+            (newer & ~new.eqNullSafe(old)).alias("_image_changed"),
+        ]
     keep = F.col("_present").isNotNull() | F.col("_has_insert").isNotNull()
     return j.filter(keep).select(*out)
 
@@ -190,49 +202,45 @@ def claim_status_history(claims: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def apply_feed(tables, events: DataFrame, names=schemas.FED_TABLES):
+def apply_feed(tables, events: DataFrame, names=schemas.FED_TABLES, flags: bool = False):
     """Validate the whole feed once and apply it to every fed table.
 
-    Returns ``(applied, classified)``: a dict of updated tables and the classified
-    events (valid ones have a NULL reason).
+    Returns ``(applied, classified)``: a dict of updated tables (with the change flags
+    of ``merge_changes`` when ``flags``) and the classified events (valid ones have a
+    NULL reason).
     """
     classified = classify_events(events, tables, names)
     valid = valid_events(classified)
-    applied = {t: merge_changes(tables[t], parse_images(valid, t), t) for t in names}
+    applied = {t: merge_changes(tables[t], parse_images(valid, t), t, flags=flags)
+               for t in names}
     return applied, classified
 
 
-def batch_report(tables, applied: dict, classified: DataFrame,
-                 names=schemas.FED_TABLES) -> DataFrame:
-    """Per fed table: rows and live rows before/after, inserted, updated, deleted, rejected."""
-    parts = []
-    for t in names:
-        key = schemas.PRIMARY_KEY[t]
-        cols = [c for c in schemas.source_column_names(t) if c != key]
-        before = tables[t].select(
-            key, F.struct(*cols).alias("_b_img"), F.col("_deleted").alias("_b_del"),
-            F.lit(True).alias("_b"))
-        after = applied[t].select(
-            key, F.struct(*cols).alias("_a_img"), F.col("_deleted").alias("_a_del"),
-            F.col("_seq").alias("_a_seq"), F.lit(True).alias("_a"))
-        last_op = (valid_events(classified).filter(F.col("source_table") == t)
-                   .groupBy(F.col("row_key").alias(key))
-                   .agg(F.max_by("_op", "_seq").alias("_op")))
-        j = before.join(after, key, "full").join(last_op, key, "left")
-        rejected = classified.filter((F.col("source_table") == t) & F.col("reason").isNotNull()) \
-            .agg(F.count(F.lit(1)).alias("rejected"))
-        stats = j.agg(
-            F.count_if(F.col("_b").isNotNull()).alias("rows_before"),
-            F.count_if(F.col("_a").isNotNull()).alias("rows_after"),
-            F.count_if(F.col("_b").isNotNull() & ~F.col("_b_del").eqNullSafe(True))
-            .alias("live_before"),
-            F.count_if(F.col("_a").isNotNull() & ~F.col("_a_del").eqNullSafe(True))
-            .alias("live_after"),
-            F.count_if(F.col("_b").isNull() & F.col("_a").isNotNull()).alias("inserted"),
-            F.count_if(F.col("_b").isNotNull() & (F.col("_op") == "U")
-                       & ~F.col("_a_img").eqNullSafe(F.col("_b_img"))).alias("updated"),
-            F.count_if(F.col("_a_del").eqNullSafe(True) & ~F.col("_b_del").eqNullSafe(True))
-            .alias("deleted"),
-        )
-        parts.append(stats.crossJoin(rejected).select(F.lit(t).alias("tbl"), "*"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+FLAG_COLUMNS = ["_was_present", "_was_deleted", "_applied_op", "_image_changed"]
+
+
+def change_counts(flagged: DataFrame) -> DataFrame:
+    """Rows and live rows before and after, inserted, updated and deleted keys, in one pass."""
+    was = F.col("_was_present")
+    not_del = ~F.col("_deleted").eqNullSafe(True)
+    return flagged.agg(
+        F.count_if(was).alias("rows_before"),
+        F.count(F.lit(1)).alias("rows_after"),
+        F.count_if(was & ~F.col("_was_deleted").eqNullSafe(True)).alias("live_before"),
+        F.count_if(not_del).alias("live_after"),
+        F.count_if(~was).alias("inserted"),
+        F.count_if(was & (F.col("_applied_op") == "U") & F.col("_image_changed"))
+        .alias("updated"),
+        F.count_if(~not_del & ~F.col("_was_deleted").eqNullSafe(True)).alias("deleted"),
+    )
+
+
+def batch_report(flagged: dict, classified: DataFrame) -> DataFrame:
+    """Per fed table: change counts from the flagged tables plus rejected events."""
+    rejected = classified.filter(F.col("reason").isNotNull()) \
+        .groupBy(F.col("source_table").alias("tbl")).agg(F.count(F.lit(1)).alias("rejected"))
+    counts = reduce(lambda a, b: a.unionByName(b), [
+        change_counts(df).select(F.lit(t).alias("tbl"), "*") for t, df in flagged.items()])
+    return counts.join(rejected, "tbl", "left").select(
+        "tbl", "rows_before", "rows_after", "live_before", "live_after", "inserted", "updated",
+        "deleted", F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"))

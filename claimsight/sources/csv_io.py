@@ -13,7 +13,9 @@ with as many tasks as it has files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_csv_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as headed CSV under ``path`` and return the rows written."""
+    obs = Observation(f"csv-{uuid.uuid4().hex}")
+    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return obs.get["rows"]
+
+
 def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files of ``table`` under its source schema, by position.
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +44,29 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_parquet_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path`` and count its rows in the same pass.
+
+    Returns the written table read back and the number of rows written.
+    """
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = obs.get["rows"]
+    return df.sparkSession.read.schema(df.schema).parquet(path), rows
+
+
+def write_many(frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, tuple]:
+    """Write independent DataFrames to their paths concurrently (one Spark job each).
+
+    Returns ``{path: (table read back, rows written)}``.  Jobs submitted from several
+    threads run side by side on the cluster, which keeps small writes from queueing
+    behind each other.
+    """
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {path: pool.submit(write_parquet_counted, df, path)
+                   for path, df in frames.items()}
+        return {path: f.result() for path, f in futures.items()}

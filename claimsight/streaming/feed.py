@@ -33,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from claimsight import schemas
 from claimsight.operators import cdc
 from claimsight.plans.views import ViewSet
+from claimsight.sources import storage
 from claimsight.sources.tables import Tables
 
 STAFF_TABLES = ["underwriters", "adjusters"]
@@ -133,22 +134,21 @@ class ChangeFeedProcessor:
         classified = spark.read.parquet(self._p("classified", f"batch={batch_id}"))
 
         valid = cdc.valid_events(classified)
-        for t in schemas.FED_TABLES:
-            merged = cdc.merge_changes(current[t], cdc.parse_images(valid, t), t,
-                                       earliest_arrival=True)
-            self._write(merged, "tables", t, f"batch={batch_id}")
         is_orphan = F.col("reason") == "orphan"
-        self._write(classified.filter(is_orphan).select(*feed_cols),
-                    "parked", f"batch={batch_id}")
-        self._write(cdc.quarantine(classified.filter(~is_orphan)),
-                    "quarantine", f"batch={batch_id}")
-        self._write(classified.filter(F.col("reason").isNull() | ~is_orphan).select("_seq"),
-                    "seen", f"batch={batch_id}")
+        batch = f"batch={batch_id}"
+        writes = {self._p("tables", t, batch): cdc.merge_changes(
+            current[t], cdc.parse_images(valid, t), t, earliest_arrival=True)
+            for t in schemas.FED_TABLES}
+        writes[self._p("parked", batch)] = classified.filter(is_orphan).select(*feed_cols)
+        writes[self._p("quarantine", batch)] = cdc.quarantine(classified.filter(~is_orphan))
+        writes[self._p("seen", batch)] = classified.filter(
+            F.col("reason").isNull() | ~is_orphan).select("_seq")
+        storage.write_many(writes)
 
         if self.refresh:
             views = ViewSet(Tables(spark, "", self.state(batch_id)))
-            for name in self.refresh:
-                self._write(views[name], "views", name, f"batch={batch_id}")
+            storage.write_many({self._p("views", name, batch): views[name]
+                                for name in self.refresh})
         self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
                     "commits", f"batch={batch_id}")
 
