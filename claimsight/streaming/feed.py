@@ -4,7 +4,9 @@ The feed is read with Structured Streaming from a folder of change files and han
 micro-batch by micro-batch in ``foreachBatch``.  Every batch ``N`` writes, under one
 state folder on shared storage:
 
-``tables/<table>/batch=N``  the full state of each fed table after the batch;
+``delta/<table>/batch=N``   the new state of only the keys the batch touched;
+``base/<table>/batch=N``    a full copy of a table's state, written every
+                            ``compact_every`` batches (``compacted/batch=N`` marks it);
 ``parked/batch=N``          valid updates/deletes whose key is not known yet (they are
                             retried with every later batch, because an insert may still
                             arrive; whatever is parked at the end is an orphan);
@@ -14,8 +16,12 @@ state folder on shared storage:
 ``views/<view>/batch=N``    refreshed views, when asked for;
 ``commits/batch=N``         written last: batch N is complete.
 
-A replayed batch (after a failure inside it) recomputes from the last complete batch
-before it and overwrites its own folders, so it has exactly one effect; Spark's own
+The state of a table after batch N is its latest base (or the landed table) with the
+rows of every later delta up to N taking the place of their keys: base rows are
+anti-joined against the (small) set of delta keys, so the base is scanned but never
+shuffled, and a batch writes only what changed.  A replayed batch (after a failure
+inside it) recomputes from the last complete batch before it and overwrites its own
+folders, so it has exactly one effect; Spark's own
 checkpoint under ``_checkpoint`` records which files belong to which batch.  Each
 batch reads its inputs back from storage, which also cuts the lineage.  Table state is
 keyed by ``_seq`` per row, so a late event (lower ``_seq`` than the applied one) never
@@ -74,30 +80,53 @@ class ChangeFeedProcessor:
     recompute and write after every batch, from fully applied tables only.
     """
 
-    def __init__(self, spark: SparkSession, tables, state_dir: str, refresh=()):
+    def __init__(self, spark: SparkSession, tables, state_dir: str, refresh=(),
+                 compact_every: int = 20):
         self.spark = spark
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
         self.refresh = list(refresh)
+        self.compact_every = compact_every
 
     # Locations
 
     def _p(self, *parts) -> str:
         return "/".join([self.state_dir, *parts])
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        commits = _read_or_none(self.spark, self._p("commits"))
-        if commits is None:
+    def _latest_marker(self, folder: str, upto: int | None) -> int | None:
+        marks = _read_or_none(self.spark, self._p(folder))
+        if marks is None:
             return None
-        if before is not None:
-            commits = commits.filter(F.col("batch") < before)
-        return commits.agg(F.max("batch")).first()[0]
+        if upto is not None:
+            marks = marks.filter(F.col("batch") <= upto)
+        return marks.agg(F.max("batch")).first()[0]
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        return self._latest_marker("commits", None if before is None else before - 1)
 
     def table_state(self, table: str, batch: int | None) -> DataFrame:
+        """State of ``table`` after ``batch`` (the landed table when ``batch`` is None)."""
         if batch is None:
             return self.tables[table]
-        return self.spark.read.schema(schemas.applied_schema(table)).parquet(
-            self._p("tables", table, f"batch={batch}"))
+        key = schemas.PRIMARY_KEY[table]
+        cols = schemas.applied_schema(table).fieldNames()
+        base_batch = self._latest_marker("compacted", batch)
+        if base_batch is None:
+            base = self.tables[table]
+            if "_seq" not in base.columns:
+                base = base.withColumn("_seq", F.lit(None).cast("bigint"))
+        else:
+            base = self.spark.read.schema(schemas.applied_schema(table)).parquet(
+                self._p("base", table, f"batch={base_batch}"))
+        deltas = _read_or_none(self.spark, self._p("delta", table))
+        if deltas is None:
+            return base.select(*cols)
+        deltas = deltas.filter((F.col("batch") <= batch)
+                               & (F.col("batch") > (-1 if base_batch is None else base_batch)))
+        latest = deltas.groupBy(key).agg(
+            F.max_by(F.struct(*cols), F.col("batch")).alias("_r")).select("_r.*")
+        changed = latest.select(key)
+        return base.select(*cols).join(changed, key, "left_anti").unionByName(latest)
 
     def state(self, batch: int | None) -> dict[str, DataFrame]:
         out = {t: self.table_state(t, batch) for t in schemas.FED_TABLES}
@@ -136,21 +165,31 @@ class ChangeFeedProcessor:
         valid = cdc.valid_events(classified)
         is_orphan = F.col("reason") == "orphan"
         batch = f"batch={batch_id}"
-        writes = {self._p("tables", t, batch): cdc.merge_changes(
-            current[t], cdc.parse_images(valid, t), t, earliest_arrival=True)
-            for t in schemas.FED_TABLES}
+        writes = {}
+        for t in schemas.FED_TABLES:
+            key = schemas.PRIMARY_KEY[t]
+            events = cdc.parse_images(valid, t)
+            touched = current[t].join(
+                events.select(F.col("row_key").alias(key)).distinct(), key, "left_semi")
+            writes[self._p("delta", t, batch)] = cdc.merge_changes(
+                touched, events, t, earliest_arrival=True)
         writes[self._p("parked", batch)] = classified.filter(is_orphan).select(*feed_cols)
         writes[self._p("quarantine", batch)] = cdc.quarantine(classified.filter(~is_orphan))
         writes[self._p("seen", batch)] = classified.filter(
             F.col("reason").isNull() | ~is_orphan).select("_seq")
         storage.write_many(writes)
 
+        if (batch_id + 1) % self.compact_every == 0:
+            storage.write_many({self._p("base", t, batch): self.table_state(t, batch_id)
+                                for t in schemas.FED_TABLES})
+            self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
+                        "compacted", batch)
         if self.refresh:
             views = ViewSet(Tables(spark, "", self.state(batch_id)))
             storage.write_many({self._p("views", name, batch): views[name]
                                 for name in self.refresh})
         self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
-                    "commits", f"batch={batch_id}")
+                    "commits", batch)
 
     # Running
 
