@@ -65,7 +65,12 @@ def landed_keys(tables, names=schemas.FED_TABLES) -> DataFrame:
 
 
 def classify_events(events: DataFrame, tables, names=schemas.FED_TABLES) -> DataFrame:
-    """Distinct events with a ``reason`` column: NULL for valid events, else why rejected."""
+    """Distinct events with a ``reason`` column: NULL for valid events, else why rejected.
+
+    The orphan check looks up only the keys the updates and deletes mention: landed
+    keys are semi-joined to that (usually much smaller) key set, so the landed tables
+    are scanned and filtered but not shuffled or deduplicated as a whole.
+    """
     ev = dedupe_events(events)
     reason = (
         F.when(~F.col("source_table").isin(list(names)) | F.col("source_table").isNull(),
@@ -75,12 +80,14 @@ def classify_events(events: DataFrame, tables, names=schemas.FED_TABLES) -> Data
         .when(~F.coalesce(image_key() == F.col("row_key"), F.lit(False)), "key_mismatch")
     )
     ev = ev.withColumn("reason", reason)
-    inserted = (ev.filter(F.col("reason").isNull() & (F.col("_op") == "I"))
-                .select("source_table", "row_key").distinct())
-    known = landed_keys(tables, names).unionByName(inserted).distinct() \
-        .withColumn("_known", F.lit(True))
-    ev = ev.join(known, ["source_table", "row_key"], "left")
-    orphan = F.col("reason").isNull() & F.col("_op").isin("U", "D") & F.col("_known").isNull()
+    on = ["source_table", "row_key"]
+    ok = F.col("reason").isNull()
+    inserted = ev.filter(ok & (F.col("_op") == "I")).select(*on)
+    asked = ev.filter(ok & F.col("_op").isin("U", "D")).select(*on).distinct()
+    landed_hit = landed_keys(tables, names).join(asked, on, "left_semi")
+    known = landed_hit.unionByName(inserted).distinct().withColumn("_known", F.lit(True))
+    ev = ev.join(known, on, "left")
+    orphan = ok & F.col("_op").isin("U", "D") & F.col("_known").isNull()
     return ev.withColumn("reason", F.when(orphan, F.lit("orphan")).otherwise(F.col("reason"))) \
         .drop("_known")
 
