@@ -13,7 +13,8 @@ state folder on shared storage:
 ``quarantine/batch=N``      events set aside as malformed, with their reason;
 ``seen/batch=N``            the ``_seq`` of every event applied or set aside, so a copy
                             arriving in a later batch has no second effect;
-``views/<view>/batch=N``    refreshed views, when asked for;
+``views/<view>/batch=N``    refreshed views, when asked for (the claims KPIs are
+                            refreshed group by group, see ``incremental``);
 ``commits/batch=N``         written last: batch N is complete.
 
 The state of a table after batch N is its latest base (or the landed table) with the
@@ -40,6 +41,7 @@ from claimsight import schemas
 from claimsight.operators import cdc
 from claimsight.plans.views import ViewSet
 from claimsight.sources import storage
+from claimsight.streaming import incremental
 from claimsight.sources.tables import Tables
 
 STAFF_TABLES = ["underwriters", "adjusters"]
@@ -81,12 +83,13 @@ class ChangeFeedProcessor:
     """
 
     def __init__(self, spark: SparkSession, tables, state_dir: str, refresh=(),
-                 compact_every: int = 20):
+                 compact_every: int = 20, incremental_kpi: bool = True):
         self.spark = spark
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
         self.refresh = list(refresh)
         self.compact_every = compact_every
+        self.incremental_kpi = incremental_kpi
 
     # Locations
 
@@ -185,12 +188,31 @@ class ChangeFeedProcessor:
             self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
                         "compacted", batch)
         if self.refresh:
-            views = ViewSet(Tables(spark, "", self.state(batch_id)))
-            storage.write_many({self._p("views", name, batch): views[name]
-                                for name in self.refresh})
+            new_state = self.state(batch_id)
+            views = ViewSet(Tables(spark, "", new_state))
+            frames = {}
+            for name in self.refresh:
+                if name == "kpi_claims" and self.incremental_kpi:
+                    frames[self._p("views", name, batch)] = self._kpi_claims(
+                        prev, current, new_state, batch)
+                else:
+                    frames[self._p("views", name, batch)] = views[name]
+            storage.write_many(frames)
         self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
                     "commits", batch)
 
+    def _kpi_claims(self, prev: int | None, current: dict, new_state: dict,
+                    batch: str) -> DataFrame:
+        """Claims KPIs after this batch, recomputing only the groups the batch moved."""
+        prev_path = None if prev is None else self._p("views", "kpi_claims", f"batch={prev}")
+        if prev_path is not None and path_exists(self.spark, prev_path):
+            previous = self.spark.read.parquet(prev_path)
+        else:
+            previous = ViewSet(Tables(self.spark, "", current)).kpi_claims
+        touched = {t: self.spark.read.parquet(self._p("delta", t, batch))
+                   .select(schemas.PRIMARY_KEY[t]) for t in schemas.FED_TABLES}
+        return incremental.refresh_kpi_claims(previous, current, new_state, touched)
+
     # Running
 
     def run(self, stream: DataFrame, available_now: bool = True,

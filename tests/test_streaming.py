@@ -85,3 +85,15 @@ def test_lag_monitor_counts_each_event_once(spark, small_dir, tmp_path):
     distinct = events.select("_seq").distinct().count()
     assert got.agg(F.sum("events")).first()[0] == distinct
     assert got.filter(F.col("late_events") > F.col("events")).count() == 0
+
+
+def test_incremental_claims_kpis_over_many_batches(spark, small_dir, tmp_path, batch_result):
+    t, applied = batch_result
+    feed_dir = str(tmp_path / "feed")
+    state = str(tmp_path / "state")
+    split_feed(small_dir, feed_dir, 4, only={0, 1})
+    jobs.stream_kpi_claims(spark, small_dir, state, feed_dir, "*.parquet", 1)
+    split_feed(small_dir, feed_dir, 4, only={2, 3})
+    got = jobs.stream_kpi_claims(spark, small_dir, state, feed_dir, "*.parquet", 1)
+    want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
+    assert_frames_equal(got, want.kpi_claims)
