@@ -1,5 +1,7 @@
 """Operators that spread a hot key over many tasks give the same result as one task."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import functions as F
 
 from claimsight.operators import mutations
@@ -37,3 +39,59 @@ def test_key_allocation_is_dense_and_ordered(spark):
     got = [(r._seq, r._n) for r in mutations.dense_sequence(df, "_seq").collect()]
     got.sort()
     assert [n for _, n in got] == list(range(1, len(got) + 1))
+
+
+def _fold_transitions(stored, requests, factor):
+    """Brute-force sequential fold of status requests, one claim at a time."""
+    allowed = set(mutations.CLAIM_TRANSITIONS)
+    out = {}
+    for cid, (status, approved, estimate) in stored.items():
+        reqs = sorted(requests.get(cid, []), key=lambda r: (r[0], r[1] or ""))
+        if not reqs:
+            continue
+        ok = no = 0
+        for _, target in reqs:
+            if (status, target) in allowed:
+                status = target
+                if target == "APPROVED":
+                    approved = None if estimate is None else \
+                        (estimate * factor).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                elif target == "DENIED":
+                    approved = Decimal("0.00")
+                ok += 1
+            else:
+                no += 1
+        out[cid] = (status, approved, ok, no)
+    return out
+
+
+def test_transitions_of_a_hot_claim_equal_the_sequential_fold(spark):
+    # Made-up claims and requests: claim 1 gets most requests; there are repeated
+    # sequence numbers, NULL targets and statuses, a deleted claim and an unknown claim.
+    statuses = ["OPEN", "UNDER_REVIEW", "APPROVED", "SETTLED", "DENIED", None]
+    targets = ["UNDER_REVIEW", "APPROVED", "SETTLED", "DENIED", "OPEN", None, "CLOSED"]
+    claims = [(c, statuses[c % 6], None if c % 5 == 0 else Decimal(f"{c * 37 % 900}.15"),
+               None if c % 7 == 0 else Decimal(f"{c * 101 % 5000}.35"), c == 13)
+              for c in range(1, 41)]
+    reqs = [(1, (i * 13) % 997, targets[(i * 5) % 7]) for i in range(3000)]
+    reqs += [(c, (c * i) % 11, targets[(c + i) % 7]) for c in range(2, 41) for i in range(c % 6)]
+    reqs += [(999, 1, "APPROVED")]
+    cdf = spark.createDataFrame(
+        claims, "claim_id long, status string, approved_amount decimal(12,2), "
+        "estimated_amount decimal(12,2), _deleted boolean").withColumn(
+        "updated_at", F.current_timestamp())
+    rdf = spark.createDataFrame(reqs, "claim_id long, _seq long, target string")
+    outcome, updated = mutations.transition_claims(cdf, rdf, Decimal("0.8"))
+    got = {r.claim_id: (r.final_status, r.approved_amount, r.applied, r.rejected)
+           for r in outcome.collect()}
+    stored = {c: (s, a, e) for c, s, a, e, d in claims if not d}
+    by_claim = {}
+    for c, seq, t in reqs:
+        by_claim.setdefault(c, []).append((seq, t))
+    want = _fold_transitions(stored, by_claim, Decimal("0.8"))
+    assert got == want
+    rows = {r.claim_id: (r.status, r.approved_amount) for r in updated.collect()}
+    assert len(rows) == len(claims)
+    for c, (status, approved, applied, _) in want.items():
+        if applied:
+            assert rows[c] == (status, approved)
