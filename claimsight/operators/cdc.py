@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight import schemas
+from claimsight.operators.ordering import dense_sequence
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "timeZone": "UTC",
                 "dateFormat": "yyyy-MM-dd"}
@@ -194,11 +195,13 @@ def claim_status_history(claims: DataFrame, events: DataFrame) -> DataFrame:
         "claim_id", F.lit(None).cast("bigint").alias("_seq"),
         F.lit(None).cast("timestamp_ntz").alias("_ts"), "status",
         F.lit(False).alias("_is_event"))
-    seq = ev.unionByName(base)
-    w = Window.partitionBy("claim_id").orderBy(F.asc_nulls_first("_seq"))
-    seq = seq.withColumn("_prev_exists", F.lag(F.lit(True)).over(w)) \
-        .withColumn("_prev", F.lag("status").over(w))
-    changed = F.col("_is_event") & F.col("_prev_exists").isNotNull() & \
+    seq = dense_sequence(ev.unionByName(base), ["claim_id", "_seq"])
+    # Each row meets the row just before it in (claim, sequence) order by a join on the
+    # unique position, so a claim with very many events is spread over many tasks.
+    before = seq.select((F.col("_n") + 1).alias("_n"), F.col("claim_id").alias("_prev_claim"),
+                        F.col("status").alias("_prev"))
+    seq = seq.join(before, "_n", "left")
+    changed = F.col("_is_event") & F.col("_prev_claim").eqNullSafe(F.col("claim_id")) & \
         ~F.col("status").eqNullSafe(F.col("_prev"))
     return (
         seq.groupBy("claim_id")

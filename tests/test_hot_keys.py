@@ -1,10 +1,13 @@
 """Operators that spread a hot key over many tasks give the same result as one task."""
 
+import json
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from claimsight.operators import mutations
+from claimsight import schemas
+from claimsight.operators import cdc, mutations
 from claimsight.plans import curated
 from claimsight.sources.tables import load_tables
 
@@ -95,3 +98,37 @@ def test_transitions_of_a_hot_claim_equal_the_sequential_fold(spark):
     for c, (status, approved, applied, _) in want.items():
         if applied:
             assert rows[c] == (status, approved)
+
+
+def test_status_history_of_a_hot_claim_equals_a_walk_in_order(spark):
+    # Made-up change events: claim 1 has most of them, some images are not JSON objects,
+    # some lack a status, and a few sequence numbers arrive twice.
+    base = datetime(2024, 12, 1)
+    statuses = ["OPEN", "UNDER_REVIEW", "UNDER_REVIEW", "APPROVED", None]
+    events = []
+    for i in range(1, 2501):
+        claim = 1 if i % 5 else 2 + i % 9
+        s = statuses[(i * 7) % 5]
+        image = "not json" if i % 97 == 0 else (
+            json.dumps({"claim_id": claim}) if s is None else json.dumps({"status": s}))
+        op = "D" if i % 53 == 0 else "U"
+        events.append((i, op, base + timedelta(seconds=i), base + timedelta(seconds=i + 1),
+                       "claims", claim, image))
+        if i % 211 == 0:
+            events.append((i, op, base + timedelta(seconds=i), base + timedelta(seconds=i + 5),
+                           "claims", claim, image))
+    ev = spark.createDataFrame(events, schemas.CHANGE_EVENTS_SCHEMA)
+    claims = spark.createDataFrame([(c, "OPEN") for c in range(1, 12)],
+                                   "claim_id long, status string")
+    got = {r.claim_id: (r.events, r.status_changes, r.final_status)
+           for r in cdc.claim_status_history(claims, ev).collect()}
+    want = {}
+    seen = set()
+    for seq, op, _, _, _, claim, image in events:
+        if seq in seen or op not in ("I", "U") or image == "not json":
+            continue
+        seen.add(seq)
+        status = json.loads(image).get("status")
+        n, changes, prev = want.get(claim, (0, 0, "OPEN"))
+        want[claim] = (n + 1, changes + (status != prev), status)
+    assert got == want
