@@ -205,10 +205,10 @@ class ChangeFeedProcessor:
                     batch: str) -> DataFrame:
         """Claims KPIs after this batch, recomputing only the groups the batch moved."""
         prev_path = None if prev is None else self._p("views", "kpi_claims", f"batch={prev}")
-        if prev_path is not None and path_exists(self.spark, prev_path):
-            previous = self.spark.read.parquet(prev_path)
-        else:
-            previous = ViewSet(Tables(self.spark, "", current)).kpi_claims
+        if prev_path is None or not path_exists(self.spark, prev_path):
+            # Nothing to carry over: the first refresh is a full computation.
+            return ViewSet(Tables(self.spark, "", new_state)).kpi_claims
+        previous = self.spark.read.parquet(prev_path)
         touched = {t: self.spark.read.parquet(self._p("delta", t, batch))
                    .select(schemas.PRIMARY_KEY[t]) for t in schemas.FED_TABLES}
         return incremental.refresh_kpi_claims(previous, current, new_state, touched)
