@@ -44,7 +44,8 @@ def portfolio_kpis(policies: DataFrame, claims: DataFrame) -> DataFrame:
         n_if(F.col("status").isin("OPEN", "UNDER_REVIEW")).alias("open_claims"),
         F.sum("approved_amount").cast(MONEY).alias("total_incurred"),
     )
-    return p.crossJoin(c).select(
+    return p.withColumns({name: c.select(name).scalar()
+                          for name in ("open_claims", "total_incurred")}).select(
         "active_policies", _whole(F.col("_premium")).alias("total_premium"), "open_claims",
         F.when(F.col("_premium") > 0, round_ratio("(total_incurred * 100)", "_premium", 1))
         .alias("loss_ratio"),
@@ -432,13 +433,14 @@ def filter_domains(kpi_underwriting: DataFrame, kpi_claims: DataFrame,
 
     months = kpi_underwriting.agg(F.min("month").alias("first_month"),
                                   F.max("month").alias("last_month"))
-    return (
-        values(kpi_underwriting, "product_type", "products")
-        .crossJoin(values(kpi_claims, "claim_type", "claim_types"))
-        .crossJoin(values(kpi_claims, "product_type", "claim_products"))
-        .crossJoin(values(risk_factor_profile_df, "product_type", "factor_products"))
-        .crossJoin(months)
-    )
+    return values(kpi_underwriting, "product_type", "products").withColumns({
+        "claim_types": values(kpi_claims, "claim_type", "claim_types").scalar(),
+        "claim_products": values(kpi_claims, "product_type", "claim_products").scalar(),
+        "factor_products": values(risk_factor_profile_df, "product_type",
+                                  "factor_products").scalar(),
+        "first_month": months.select("first_month").scalar(),
+        "last_month": months.select("last_month").scalar(),
+    })
 
 
 def risk_insights_page(views, tables, product: str | None = None) -> dict[str, DataFrame]:

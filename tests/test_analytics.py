@@ -103,3 +103,20 @@ def test_fraud_training_never_sees_held_out_rows(spark, sf_dir):
     pa = a.toPandas().sort_values("claim_id").reset_index(drop=True)
     pb = b.toPandas().sort_values("claim_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(pa, pb)
+
+
+def test_filter_domains_are_the_sorted_distinct_values(spark, sf_dir):
+    t = load_tables(spark, sf_dir)
+    v = ViewSet(t)
+    got = jobs.filter_domains(spark, sf_dir).collect()
+    assert len(got) == 1
+
+    def distinct(df, col):
+        return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
+
+    row = got[0]
+    assert row.products == distinct(v.kpi_underwriting, "product_type")
+    assert row.claim_types == distinct(v.kpi_claims, "claim_type")
+    assert row.claim_products == distinct(v.kpi_claims, "product_type")
+    months = sorted(r[0] for r in v.kpi_underwriting.select("month").collect())
+    assert (row.first_month, row.last_month) == (months[0], months[-1])
