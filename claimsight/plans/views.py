@@ -32,6 +32,15 @@ class ViewSet:
         self.t = tables
         self.as_of = as_of
 
+    def use(self, stored: dict[str, DataFrame]) -> "ViewSet":
+        """Take already computed views (for example curated views written and read back)
+        in place of their plans, so views stacked on them start from stored data."""
+        for name, df in stored.items():
+            if name not in ALL_VIEWS:
+                raise KeyError(name)
+            self.__dict__[name] = df
+        return self
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in ALL_VIEWS:
             raise KeyError(name)

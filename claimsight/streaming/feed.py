@@ -39,7 +39,7 @@ from pyspark.sql.utils import AnalysisException
 
 from claimsight import schemas
 from claimsight.operators import cdc
-from claimsight.plans.views import ViewSet
+from claimsight.plans.views import CURATED_VIEWS, ViewSet
 from claimsight.sources import storage
 from claimsight.streaming import incremental
 from claimsight.sources.tables import Tables
@@ -190,8 +190,16 @@ class ChangeFeedProcessor:
         if self.refresh:
             new_state = self.state(batch_id)
             views = ViewSet(Tables(spark, "", new_state))
+            # Curated views first; the KPI views stacked on them then read the stored
+            # curated rows instead of repeating their joins once per KPI view.
+            curated_names = [n for n in self.refresh if n in CURATED_VIEWS]
+            written = storage.write_many({self._p("views", n, batch): views[n]
+                                          for n in curated_names})
+            views.use({n: written[self._p("views", n, batch)][0] for n in curated_names})
             frames = {}
             for name in self.refresh:
+                if name in CURATED_VIEWS:
+                    continue
                 if name == "kpi_claims" and self.incremental_kpi:
                     frames[self._p("views", name, batch)] = self._kpi_claims(
                         prev, current, new_state, batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsight import jobs, schemas
 from claimsight.operators import cdc
-from claimsight.plans.views import ViewSet
+from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources.tables import Tables, load_tables
 from claimsight.streaming import feed
 
@@ -97,3 +97,17 @@ def test_incremental_claims_kpis_over_many_batches(spark, small_dir, tmp_path, b
     got = jobs.stream_kpi_claims(spark, small_dir, state, feed_dir, "*.parquet", 1)
     want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
     assert_frames_equal(got, want.kpi_claims)
+
+
+def test_refreshed_views_equal_views_over_applied_tables(spark, small_dir, tmp_path,
+                                                         batch_result):
+    t, applied = batch_result
+    feed_dir = str(tmp_path / "feed")
+    split_feed(small_dir, feed_dir, 2)
+    proc = feed.ChangeFeedProcessor(spark, load_tables(spark, small_dir),
+                                    str(tmp_path / "state"), refresh=ALL_VIEWS)
+    proc.run(feed.read_feed_stream(spark, feed_dir, "*.parquet", 1))
+    last = proc.last_committed()
+    want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
+    for name in ALL_VIEWS:
+        assert_frames_equal(proc.view(name, last), want[name])
