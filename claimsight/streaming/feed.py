@@ -13,8 +13,9 @@ state folder on shared storage:
 ``quarantine/batch=N``      events set aside as malformed, with their reason;
 ``seen/batch=N``            the ``_seq`` of every event applied or set aside, so a copy
                             arriving in a later batch has no second effect;
-``views/<view>/batch=N``    refreshed views, when asked for (the claims KPIs are
-                            refreshed group by group, see ``incremental``);
+``affected/batch=N``        claims whose curated row the batch may have changed;
+``views/<view>/batch=N``    refreshed views, when asked for (the claim-group KPIs
+                            are refreshed group by group, see ``incremental``);
 ``commits/batch=N``         written last: batch N is complete.
 
 The state of a table after batch N is its latest base (or the landed table) with the
@@ -90,6 +91,7 @@ class ChangeFeedProcessor:
         self.refresh = list(refresh)
         self.compact_every = compact_every
         self.incremental_kpi = incremental_kpi
+        self._affected_written = None
 
     # Locations
 
@@ -200,26 +202,37 @@ class ChangeFeedProcessor:
             for name in self.refresh:
                 if name in CURATED_VIEWS:
                     continue
-                if name == "kpi_claims" and self.incremental_kpi:
-                    frames[self._p("views", name, batch)] = self._kpi_claims(
-                        prev, current, new_state, batch)
+                if name in incremental.BY_CLAIM_GROUP and self.incremental_kpi:
+                    frames[self._p("views", name, batch)] = self._by_claim_group(
+                        name, views, prev, current, new_state, batch)
                 else:
                     frames[self._p("views", name, batch)] = views[name]
             storage.write_many(frames)
         self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
                     "commits", batch)
 
-    def _kpi_claims(self, prev: int | None, current: dict, new_state: dict,
-                    batch: str) -> DataFrame:
-        """Claims KPIs after this batch, recomputing only the groups the batch moved."""
-        prev_path = None if prev is None else self._p("views", "kpi_claims", f"batch={prev}")
+    def _by_claim_group(self, name: str, views: ViewSet, prev: int | None, current: dict,
+                        new_state: dict, batch: str) -> DataFrame:
+        """A claim-group KPI view after this batch, recomputing only the groups it moved."""
+        view = incremental.BY_CLAIM_GROUP[name]
+        prev_path = None if prev is None else self._p("views", name, f"batch={prev}")
         if prev_path is None or not path_exists(self.spark, prev_path):
             # Nothing to carry over: the first refresh is a full computation.
-            return ViewSet(Tables(self.spark, "", new_state)).kpi_claims
+            return views[name]
         previous = self.spark.read.parquet(prev_path)
-        touched = {t: self.spark.read.parquet(self._p("delta", t, batch))
-                   .select(schemas.PRIMARY_KEY[t]) for t in schemas.FED_TABLES}
-        return incremental.refresh_kpi_claims(previous, current, new_state, touched)
+        return incremental.refresh_groups(view, previous, current, new_state,
+                                          self._affected(current, new_state, batch))
+
+    def _affected(self, current: dict, new_state: dict, batch: str) -> DataFrame:
+        """Claims this batch may have changed, written once and shared by the views."""
+        path = self._p("affected", batch)
+        if self._affected_written != batch:
+            touched = {t: self.spark.read.parquet(self._p("delta", t, batch))
+                       .select(schemas.PRIMARY_KEY[t]) for t in schemas.FED_TABLES}
+            self._write(incremental.affected_claims(current, new_state, touched),
+                        "affected", batch)
+            self._affected_written = batch
+        return self.spark.read.parquet(path)
 
     # Running
 

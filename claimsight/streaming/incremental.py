@@ -1,4 +1,8 @@
-"""Group-level incremental refresh of the monthly claims KPIs after a change batch.
+"""Group-level incremental refresh of the claim-group KPI views after a change batch.
+
+``kpi_claims`` and ``fraud_summary`` both aggregate curated claim rows per (month,
+claim type, product), each group on its own rows only, so either can be refreshed by
+recomputing just the groups a batch moved.
 
 A batch can change a claim's curated row directly (the claim itself), or through its
 policy (product, premium, liveness), its claimant (liveness) or its payments (amount
@@ -65,9 +69,17 @@ def _groups_of(detail: DataFrame) -> DataFrame:
                          "product_type")
 
 
-def refresh_kpi_claims(previous: DataFrame, old: dict, new: dict, touched: dict) -> DataFrame:
-    """``kpi_claims`` over ``new``, given ``previous`` = ``kpi_claims`` over ``old``."""
-    affected = affected_claims(old, new, touched)
+BY_CLAIM_GROUP = {"kpi_claims": kpis.kpi_claims, "fraud_summary": kpis.fraud_summary}
+
+
+def refresh_groups(view, previous: DataFrame, old: dict, new: dict,
+                   affected: DataFrame) -> DataFrame:
+    """``view`` over ``new``, given ``previous`` = ``view`` over ``old``.
+
+    ``view`` maps curated claim rows to one row per (month, claim type, product) group
+    computed from that group's rows alone; ``affected`` holds the ``claim_id`` of every
+    claim whose curated row may differ (see ``affected_claims``).
+    """
     groups = _groups_of(_detail(old, old["claims"].join(affected, "claim_id", "left_semi"))) \
         .unionByName(_groups_of(_detail(new, new["claims"].join(affected, "claim_id",
                                                                   "left_semi")))).distinct()
@@ -75,6 +87,6 @@ def refresh_kpi_claims(previous: DataFrame, old: dict, new: dict, touched: dict)
     candidates = _semi(
         new["claims"].withColumn("month", month_of_date(F.col("reported_date"))),
         month_types, ["month", "claim_type"]).drop("month")
-    recomputed = _semi(kpis.kpi_claims(_detail(new, candidates)), groups, GROUP)
+    recomputed = _semi(view(_detail(new, candidates)), groups, GROUP)
     kept = _semi(previous, groups, GROUP, "left_anti")
     return kept.unionByName(recomputed.select(*previous.columns))
