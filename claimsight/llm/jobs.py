@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.llm.bpe import encode_documents
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -22,3 +25,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.add(batch)
     return lines.remove_from(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as token ids and decoded again, as a count and digests."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    coded = encode_documents(read(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
