@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm.bpe import encode_documents
+from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.line_dedup import RepeatedLines
+from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
 
@@ -35,3 +37,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Every page written to WARC archives and read back, with the page that holds its payload."""
+    space = Workspace(spark, "warc")
+    folder = f"{space.path}/archives"
+    write_archives(read(spark, data_dir, "pages"), folder, date)
+    page_id = lambda metadata: F.element_at(F.col(f"{metadata}.fields"), "page-id").cast("bigint")
+    return read_captures(space, folder).select(
+        page_id("metadata").alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"), page_id("refers_to").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words that lie in passages of benchmark items, and these items."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    index = PhraseIndex(Workspace(spark, "decontamination"), docs, read(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return index.matches().select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items")
