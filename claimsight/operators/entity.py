@@ -1,14 +1,11 @@
 """Entity resolution of customers and approximate distinct policyholders.
 
-Duplicate customers are the connected components of a graph whose edges link two live
+Duplicate customers are the connected components of a graph whose links join two live
 customers that share a national-id hash or a normalised email.  Instead of emitting
-all pairs within a shared value (quadratic in a large group), each customer is linked
-to its shared values ("tokens"), and component labels are found by min-label
-propagation over this bipartite graph: every round, each token takes the smallest
-label of its customers and each customer the smallest label of its tokens.  Both
-steps are grouped aggregations with map-side partial minima, so a token shared by a
-large share of all customers never lands whole in one task.  Rounds repeat until no
-label changes (at most the graph diameter); lineage is cut every round.
+all pairs within a shared value (quadratic in a large group), every holder of a value is
+linked to its smallest holder; the smallest is found by a grouped minimum with map-side
+partial results, so a value shared by a large share of all customers never lands whole
+in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.expr import live, strict
+from claimsight.operators.components import connected_components
+from claimsight.sources import storage
 
 
 def customer_tokens(customers: DataFrame) -> DataFrame:
@@ -30,36 +29,20 @@ def customer_tokens(customers: DataFrame) -> DataFrame:
     return by_hash.unionByName(by_email).distinct()
 
 
-def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df
-
-
-def duplicate_customer_groups(customers: DataFrame, max_rounds: int = 100,
-                              checkpoint: bool = True) -> DataFrame:
+def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     """One row per live customer in a group of two or more linked customers.
 
     ``group_id`` is the smallest customer id of the group; ``group_size`` its members.
+    Each round of the search is written to the session's checkpoint folder.
     """
-    tokens = customer_tokens(customers)
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") > 1).select("token")
-    edges = _cut(tokens.join(shared, "token", "left_semi"), checkpoint)
-    labels = _cut(edges.groupBy("customer_id").agg(F.min("customer_id").alias("label")),
-                  checkpoint)
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "customer_id").groupBy("token") \
-            .agg(F.min("label").alias("label"))
-        new = edges.join(token_label, "token").groupBy("customer_id") \
-            .agg(F.min("label").alias("label"))
-        new = _cut(new, checkpoint)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "customer_id") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").filter(F.col("group_size") >= 2).select(
-        "customer_id", F.col("label").alias("group_id"), "group_size")
+    storage.shared_root(customers.sparkSession)
+    tokens = customer_tokens(customers).checkpoint()
+    first = tokens.groupBy("token").agg(F.min("customer_id").alias("first"))
+    links = tokens.join(first, "token").select("customer_id", "first")
+    groups = connected_components(links, lambda rows: rows.checkpoint())
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
 
 
 def approx_policyholder_count(policies: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -65,7 +65,7 @@ def test_duplicate_groups_chain_links(spark):
     df = spark.createDataFrame(rows, "customer_id long, ssn_hash string, email string, "
                                      "_deleted boolean")
     got = {r.customer_id: (r.group_id, r.group_size)
-           for r in entity.duplicate_customer_groups(df, checkpoint=False).collect()}
+           for r in entity.duplicate_customer_groups(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
 
 
