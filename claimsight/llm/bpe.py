@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from claimsight.llm.columns import as_document
+from claimsight.llm.shingles import slices
 
 #: Distinct words whose ids an encoder remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
@@ -233,13 +234,6 @@ def _coders(spec: bytes) -> tuple[Encoder, Decoder]:
     return Encoder(spec), Decoder(spec)
 
 
-def _parts(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """`batch` in slices of about `most_bytes`, or of one row where a row is longer."""
-    each = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
-    for first in range(0, batch.num_rows, each):
-        yield batch.slice(first, each)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids, decoded): the ids of each whole text, and the text that they decode to.
 
@@ -252,7 +246,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _coders(spec)
         for batch in batches:
-            for part in _parts(batch):
+            for part in slices(batch):
                 ids, offsets = array("i"), array("i", [0])
                 for found in encoder.encode_all(part["text"].to_pylist()):
                     ids.extend(found)

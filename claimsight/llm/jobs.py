@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimsight.llm.bpe import encode_documents
 from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.line_dedup import RepeatedLines
+from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -59,3 +60,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         "near_items")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to; the first of each group is kept."""
+    groups = NearDuplicates(Workspace(spark, "near-duplicates"), read(spark, data_dir, "documents"), width=2).groups()
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -6,6 +6,7 @@ these bytes never occur inside a multi-byte UTF-8 character, so no decoding is n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +48,13 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """`batch` in slices of about `most_bytes`, or of one row where a row is longer."""
+    each = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
+    for first in range(0, batch.num_rows, each):
+        yield batch.slice(first, each)
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offset at which each begins; nulls are empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
