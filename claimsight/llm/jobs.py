@@ -11,6 +11,7 @@ from claimsight.llm.bpe import encode_documents
 from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.near_duplicates import NearDuplicates
+from claimsight.llm.passages import RepeatedPassages
 from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -66,3 +67,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to; the first of each group is kept."""
     groups = NearDuplicates(Workspace(spark, "near-duplicates"), read(spark, data_dir, "documents"), width=2).groups()
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere too."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    passages = RepeatedPassages(Workspace(spark, "passages"))
+    for batch in file_batches(docs, 2):
+        passages.add(batch)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["begin"])
+    return passages.remove_from(docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
