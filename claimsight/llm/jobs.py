@@ -12,6 +12,7 @@ from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.passages import RepeatedPassages
+from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
 from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -79,3 +80,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_from(docs).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its measures, and whether the rules together find it good."""
+    measured = measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("document")
+    voted = Workspace(spark, "quality").store(with_votes(measured), "votes")
+    scored = voted.withColumn("quality", LabelModel.fit(voted.filter(~base_failed())).probability())
+    return scored.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed().alias("base_failed"), (~base_failed() & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes")
