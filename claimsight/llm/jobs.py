@@ -13,6 +13,7 @@ from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.passages import RepeatedPassages
 from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
+from claimsight.llm.secrets import find_secrets, listed
 from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -90,3 +91,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"), (~base_failed() & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the credentials in it, and how many of them look live or like examples."""
+    found = find_secrets(Workspace(spark, "secrets"), read(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    of_kind = lambda order: F.size(F.filter("spans", lambda s: s["kind"] == order)).cast("bigint")
+    return found.select(
+        "doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] <= 2)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), "n_live", "n_examples", "most_repositories")
