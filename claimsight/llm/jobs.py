@@ -14,6 +14,7 @@ from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.passages import RepeatedPassages
 from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
 from claimsight.llm.secrets import find_secrets, listed
+from claimsight.llm.toxicity import SeverityModel
 from claimsight.llm.warc import read_captures, write_archives
 from claimsight.llm.workspace import Workspace, file_batches
 from claimsight.sources.tables import table_path
@@ -101,3 +102,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] <= 2)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"), "n_live", "n_examples", "most_repositories")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its expected severity of toxic language, learned from the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = SeverityModel.fit(Workspace(spark, "toxicity"), docs, read(spark, data_dir, "labels"))
+    return model.score(docs).withColumn("toxic", F.col("toxic_probability") >= 0.5)

@@ -25,12 +25,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-@lru_cache(1)
-def _byte_values() -> np.ndarray:
+@lru_cache(2)
+def _byte_values(punctuation: bool) -> np.ndarray:
+    """A value for each byte, 0 for those that separate words."""
     codes = np.arange(256)
     codes[65:91] += 32
     values = mix(codes.astype(np.uint64) + np.uint64(1))
     values[[32, *range(9, 14)]] = 0
+    if punctuation:
+        values[[b for b in range(128) if not chr(b).isalnum()]] = 0
     return values
 
 
@@ -65,12 +68,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit fingerprint of each word of all texts, and the index at which each text's words begin."""
+def word_fingerprints(texts: pa.Array, punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit fingerprint of each word of all texts, and the index at which each text's words begin.
+
+    With `punctuation`, all ASCII characters but letters and digits separate words.
+    """
     data, offsets = text_buffer(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    values = _byte_values()[data]
+    values = _byte_values(punctuation)[data]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
