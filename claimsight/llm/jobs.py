@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsight.llm.bpe import encode_documents
 from claimsight.llm.decontamination import PhraseIndex
+from claimsight.llm.licenses import find_licenses
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.passages import RepeatedPassages
@@ -109,3 +110,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     model = SeverityModel.fit(Workspace(spark, "toxicity"), docs, read(spark, data_dir, "labels"))
     return model.score(docs).withColumn("toxic", F.col("toxic_probability") >= 0.5)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences that notices in it name, and where these notices stand."""
+    found = find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
