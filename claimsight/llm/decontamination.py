@@ -63,7 +63,7 @@ class PhraseIndex:
             .filter("ranks = if(needed = 2, 3, 1)").select("doc_id", "start", "window")
 
     def matches(self, slack: int = 1) -> DataFrame:
-        """(document, doc_id, n_words, n_hit, items, near_items): each document with what was found in it.
+        """(doc_id, n_words, n_hit, items, near_items): what was found in each document.
 
         `n_hit` counts the words inside exact phrases and `items` lists the items these belong
         to. `near_items` have the words of a window in another order or with up to `slack`
@@ -86,7 +86,7 @@ class PhraseIndex:
         places = F.flatten(F.transform("phrases", lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1)))
         checked = self.space.store(
             checked.withColumn("phrases", F.filter("candidates", exact)).withColumn("close", F.filter("candidates", near)).select(
-                "document", "doc_id", F.xxhash64("text").alias("text_key"), "n_words",
+                "doc_id", F.xxhash64("text").alias("text_key"), "n_words",
                 F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("bigint").alias("n_hit"),
                 F.transform("phrases", lambda c: c["window"]).alias("exact_windows"),
                 F.transform("close", lambda c: c["window"]).alias("near_windows")), "checked")
@@ -99,5 +99,5 @@ class PhraseIndex:
         keys, none = ["doc_id", "text_key"], F.array().cast(self.windows.select(F.array("item_id")).schema[0].dataType)
         named = checked.join(owners("exact_windows", "items"), keys, "left").join(owners("near_windows", "close"), keys, "left")
         items = F.coalesce("items", none)
-        return named.select("document", "doc_id", "n_words", "n_hit", items.alias("items"),
+        return named.select("doc_id", "n_words", "n_hit", items.alias("items"),
                             F.array_except(F.coalesce("close", none), items).alias("near_items"))

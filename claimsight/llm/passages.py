@@ -95,9 +95,7 @@ class RepeatedPassages:
     def _repeated(self, docs: DataFrame) -> DataFrame:
         """(doc_id, text_key, first, strings): runs of starts of repeated strings."""
         anchors = reduce(DataFrame.unionByName, self.matches).distinct()
-        places = self.space.store(self.levels.all().join(anchors, "anchor", "left_semi"), "matching-suffixes")
-        for run in self.levels.runs.values():
-            self.space.drop(run)
+        places = self.space.store_last(self.levels.all().join(anchors, "anchor", "left_semi"), "matching-suffixes")
         contexts = self.space.store(places.groupBy("anchor", "context").agg(
             F.count("*").alias("copies"), F.min(F.struct(*PLACE, "strings")).alias("place")), "contexts")
         copied = places.join(contexts.filter("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
@@ -181,10 +179,10 @@ class RepeatedPassages:
     def remove_from(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_bytes, spans, kept): each text's repeated byte ranges, and the bytes around them.
 
-        `docs` are the documents of all batches. Spans are maximal, in order, and exclude their
+        `docs` are the documents of all batches; no batch can be added after this. Spans are maximal, in order, and exclude their
         end; `kept` is binary, as a cut can fall within a character. A null text is empty.
         """
-        starts = self.space.store(self._repeated(docs), "repeated")
+        starts = self.space.store_last(self._repeated(docs), "repeated")
         cuts = starts.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct(
             F.col("first").alias("begin"), (F.col("first") + F.col("strings") + self.length - 1).alias("end")))).alias("cuts"))
 

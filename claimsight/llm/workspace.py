@@ -19,10 +19,12 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.path = storage.new_run_dir(spark, job)
-        self._stored: dict[int, str] = {}
+        self._stored: dict[str, DataFrame] = {}
+        self._count = 0
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
-        path = f"{self.path}/{len(self._stored)}-{name}"
+        path = f"{self.path}/{self._count}-{name}"
+        self._count += 1
         before = self.spark.conf.get(RELEASE_SHUFFLES)
         self.spark.conf.set(RELEASE_SHUFFLES, "true")
         try:
@@ -30,13 +32,25 @@ class Workspace:
         finally:
             self.spark.conf.set(RELEASE_SHUFFLES, before)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        self._stored[id(stored)] = path
-        stored._workspace = self  # keeps id(stored) unique while the workspace lives
+        self._stored[path] = stored
         return stored
 
     def drop(self, stored: DataFrame) -> None:
         """Delete a table that this workspace stored and nothing reads any more."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._stored[id(stored)])
+        path = next(path for path, table in self._stored.items() if table is stored)
+        del self._stored[path]
+        self._delete(path)
+
+    def store_last(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store a result, and delete all other tables of this workspace."""
+        others = list(self._stored.values())
+        result = self.store(rows, name)
+        for table in others:
+            self.drop(table)
+        return result
+
+    def _delete(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
