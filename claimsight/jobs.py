@@ -114,9 +114,17 @@ def loss_ratio_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.loss_ratio_by_product(_views(spark, data_dir).loss_ratio_monthly)
 
 
+def _write_page(spark: SparkSession, components: dict[str, DataFrame]) -> DataFrame:
+    """Write the rows of every component of a page; report each one's row count and path."""
+    folder = storage.new_run_dir(spark, "pages")
+    written = storage.write_many({f"{folder}/{name}": df for name, df in components.items()})
+    rows = [(name, written[f"{folder}/{name}"][1], f"{folder}/{name}") for name in components]
+    return spark.createDataFrame(rows, "component string, row_count bigint, path string")
+
+
 def executive_summary_page(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return dashboards.page_summary(dashboards.executive_summary_page(ViewSet(t), t))
+    return _write_page(spark, dashboards.executive_summary_page(ViewSet(t), t))
 
 
 # Underwriting dashboard
@@ -150,8 +158,8 @@ def underwriter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underwriting_page(spark: SparkSession, data_dir: str, products=None, start=None,
                       end=None) -> DataFrame:
-    return dashboards.page_summary(
-        dashboards.underwriting_page(_views(spark, data_dir), products, start, end))
+    return _write_page(
+        spark, dashboards.underwriting_page(_views(spark, data_dir), products, start, end))
 
 
 # Claims dashboard
@@ -188,8 +196,8 @@ def adjuster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_page(spark: SparkSession, data_dir: str, claim_types=None,
                 products=None) -> DataFrame:
-    return dashboards.page_summary(
-        dashboards.claims_page(_views(spark, data_dir), claim_types, products))
+    return _write_page(
+        spark, dashboards.claims_page(_views(spark, data_dir), claim_types, products))
 
 
 # Risk insights dashboard
@@ -238,7 +246,7 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_insights_page(spark: SparkSession, data_dir: str, product=None) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return dashboards.page_summary(dashboards.risk_insights_page(ViewSet(t), t, product))
+    return _write_page(spark, dashboards.risk_insights_page(ViewSet(t), t, product))
 
 
 # Audits

@@ -4,8 +4,8 @@ Semantics (the same for batch and streaming application):
 
 * Copies of one ``_seq`` count once, at their earliest ``received_at``.
 * Events are checked in order for an unknown table, an unknown operation, a row image
-  that is not a JSON object, an image whose primary key differs from ``row_key``, and
-  updates or deletes of keys that were never landed nor inserted (orphans).  Rejected
+  that is not a JSON object, an image whose primary key differs from ``row_key`` or
+  has a field that can't be read as its column's type, and updates or deletes of keys that were never landed nor inserted (orphans).  Rejected
   events are set aside with their reason, never silently dropped.
 * Per key, the event with the highest ``_seq`` supplies every source column, parsed
   from its JSON image under the table's declared schema (money parsed exactly as
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsight import schemas
 from claimsight.operators.ordering import dense_sequence
@@ -43,8 +44,23 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 
 def is_json_object(c: F.Column) -> F.Column:
-    """True when ``c`` is a complete JSON object (NULL, cut-off or non-object text is not)."""
-    return F.json_object_keys(c).isNotNull()
+    """True when ``c`` is one complete JSON object and nothing else.
+
+    NULL, cut-off and non-object text is not, and neither is an object with text after it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
+def has_unreadable_field(image_col: str = "row_image") -> F.Column:
+    """True when a field of the image can't be read as its column's type (an absent one can).
+
+    Columns of one name have one type in all fed tables, so one schema serves them all.
+    """
+    fields = {f.name: f for t in schemas.FED_TABLES for f in schemas.source_schema(t).fields}
+    schema = T.StructType([*fields.values(), T.StructField("_unread", T.StringType())])
+    image = F.from_json(image_col, schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_unread"})
+    return image["_unread"].isNotNull()
 
 
 def image_key(table_col: str = "source_table", image_col: str = "row_image") -> F.Column:
@@ -79,6 +95,7 @@ def classify_events(events: DataFrame, tables, names=schemas.FED_TABLES) -> Data
         .when(~F.col("_op").isin(OPS) | F.col("_op").isNull(), "unknown_op")
         .when(~F.coalesce(is_json_object(F.col("row_image")), F.lit(False)), "malformed_json")
         .when(~F.coalesce(image_key() == F.col("row_key"), F.lit(False)), "key_mismatch")
+        .when(has_unreadable_field(), "unreadable_field")
     )
     ev = ev.withColumn("reason", reason)
     on = ["source_table", "row_key"]

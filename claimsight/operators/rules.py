@@ -86,6 +86,14 @@ def assign_business_keys(policies: DataFrame, claims: DataFrame, underwriters: D
     )
 
 
+def exact_cast(value: F.Column, kind: str, name: str) -> F.Column:
+    """``value`` as ``kind``; a value that does not fit fails the query instead of becoming NULL."""
+    cast = value.try_cast(kind)
+    lost = value.isNotNull() & cast.isNull()
+    error = F.raise_error(F.concat(F.lit(f"{name} does not fit {kind}: "), value.cast("string")))
+    return F.when(lost, error.cast(kind)).otherwise(cast)
+
+
 def price_policies(policies: DataFrame, rates: DataFrame) -> DataFrame:
     """Premium = coverage x product rate (exact, 2 places); expiry one year after effect.
 
@@ -97,7 +105,7 @@ def price_policies(policies: DataFrame, rates: DataFrame) -> DataFrame:
     return policies.select("policy_id", "product_type", "coverage_amount", "effective_date") \
         .join(r, "product_type", "left") \
         .select("policy_id", "product_type", "rate",
-                priced.try_cast("decimal(10,2)").alias("priced_premium"),
+                exact_cast(priced, "decimal(10,2)", "premium").alias("priced_premium"),
                 F.date_add("effective_date", 365).alias("priced_expiration"))
 
 

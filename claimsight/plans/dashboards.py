@@ -459,14 +459,3 @@ def risk_insights_page(views, tables, product: str | None = None) -> dict[str, D
         "top_risk_factors": top_risk_factors(profile_all),
         "high_risk_policies": high_risk_policies(views.underwriting_detail),
     }
-
-
-def page_summary(components: dict[str, DataFrame]) -> DataFrame:
-    """One row per dashboard component with its row count, evaluated as one plan."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("component"), "row_count")
-             for name, df in components.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -36,7 +36,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from claimsight import schemas
 from claimsight.operators import cdc
@@ -66,13 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table stored at ``path``; None only if nothing was stored there yet."""
     if not path_exists(spark, path):
         return None
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 class ChangeFeedProcessor:
