@@ -166,10 +166,14 @@ class NearDuplicates:
         links = space.store(self._links(near, classes, sets), "links")
         groups = connected_components(links, lambda rows: space.store(rows, "components"))
         apart = space.store(self._apart(postings, groups).join(near, ["a", "b"], "left_anti"), "apart")
-        more = space.store(self._links(apart, classes, sets), "more-links")
-        groups = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))),
-                                      lambda rows: space.store(rows, "components"))
+        more = self._links(apart, classes, sets)
+        for side in ("a", "b"):  # links between documents become links between their groups
+            more = more.join(groups.withColumnRenamed("node", side), side, "left") \
+                .withColumn(side, F.coalesce("component", side)).drop("component")
+        merged = connected_components(more, lambda rows: space.store(rows, "merged"))
+        merged = merged.select(F.col("node").alias("group"), F.col("component").alias("merged"))
         named = classes.select("same", F.col("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left") \
-            .select("same", F.coalesce("component", "first").alias("component"))
-        return sketches.join(named, "same", "left").select(
-            "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+            .withColumn("group", F.coalesce("component", "first")).join(merged, "group", "left") \
+            .select("same", F.coalesce("merged", "group").alias("component"))
+        return space.store_last(sketches.join(named, "same", "left").select(
+            "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")), "groups")
