@@ -20,7 +20,7 @@ def test_stages_take_effect(spark, sf_dir):
 
 def test_empty_and_odd_rows(spark, small_dir):
     schema = spark.read.parquet(f"{small_dir}/documents.parquet").schema
-    good = "The house of the man is in the town, and it was built for him. " + " ".join(f"Word{k} is on it." for k in range(60))
+    good = "The house of the man is in the town, and it was built for him. " + " ".join(f"Word{k} sees thing{k} near place{k}." for k in range(60))
     rows = [(1, good, "en", "a", 0), (1, good, "en", "a", 0), (None, good, None, None, None), (2, None, "en", "a", 0), (3, "", None, "a", 0)]
     for data, left in (([], 0), (rows, 3)):
         docs, space = spark.createDataFrame(data, schema), Workspace(spark, "test")
