@@ -20,8 +20,8 @@ from claimsight.llm.shingles import slices, word_fingerprints
 from claimsight.llm.workspace import Workspace
 
 
-def _terms(docs: DataFrame) -> DataFrame:
-    """(doc_id, term): the fingerprints of the distinct words of each text, without punctuation."""
+def _terms(sample: DataFrame) -> DataFrame:
+    """(toxic, term): the fingerprints of the distinct words of each text, without punctuation."""
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -29,9 +29,21 @@ def _terms(docs: DataFrame) -> DataFrame:
                 own = [np.unique(words[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)]
                 rows = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(rows), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64))], ["doc_id", "term"])
+                    [part["toxic"].take(rows), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64))], ["toxic", "term"])
 
-    return as_document(docs).select("doc_id", "text").mapInArrow(terms, "doc_id long, term long")
+    return sample.select("toxic", "text").mapInArrow(terms, "toxic int, term long")
+
+
+def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the place in `terms` (sorted) of each distinct known term, ordered by text."""
+    words, begins = word_fingerprints(texts, punctuation=True)
+    words = words.view(np.int64)
+    if not len(terms) or not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    known = np.flatnonzero(terms[at] == words)
+    text = np.searchsorted(begins, known, "right") - 1
+    return np.divmod(np.unique(text * len(terms) + at[known]), len(terms))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -53,33 +65,41 @@ class SeverityModel:
 
         The `max_terms` terms that tell most about the flag become features. Flagged documents
         are graded 1 to `levels` by how many different terms typical of flagged ones they have.
+        Of documents that share an id, one is used.
         """
-        flags = flags.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        flags = flags.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         share = min(1.0, max_documents / max(flags.count(), 1))
         chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-        flags = space.store(flags.filter(chosen), "flags")
-        flagged = space.store(_terms(docs.filter(chosen)).join(flags, "doc_id"), "terms")
-        total, toxic = flags.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        counts = flagged.groupBy("term").agg(F.count("*").alias("holders"), F.sum("toxic").alias("toxic")).filter("holders >= 5")
+        sample = space.store(docs.select("doc_id", "text").filter(chosen).join(flags.filter(chosen), "doc_id")
+                             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "sample")
+        total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        counts = _terms(sample).groupBy("term").agg(F.count("*").alias("holders"), F.sum("toxic").alias("toxic")).filter("holders >= 5")
         # How far the number of flagged holders is from what chance would give, in standard deviations.
         expected = F.col("holders") * (toxic / max(total, 1))
         counts = counts.withColumn("signal", (F.col("toxic") - expected) / F.sqrt(expected + 1))
-        best = counts.orderBy(F.abs("signal").desc(), "term").limit(max_terms)
-        best = space.store(best.select("term", "signal"), "best-terms")
-        terms = {row.term: (k, row.signal) for k, row in enumerate(best.orderBy("term").collect())}
-
-        rows = {row.doc_id: (k, row.toxic) for k, row in enumerate(flags.orderBy("doc_id").collect())}
-        held = flagged.join(best, "term").select("doc_id", "term").orderBy("doc_id", "term").toArrow()
-        row = np.array([rows[i][0] for i in held["doc_id"].to_pylist()], np.int64)
-        column = np.array([terms[t][0] for t in held["term"].to_pylist()], np.int64)
-        typical = np.array([signal > 5 for _, signal in terms.values()], bool)
-        grade = np.array([flag for _, flag in rows.values()], np.int64)
-        strength = np.bincount(row[typical[column]] if len(row) else row, minlength=len(rows))
+        best = sorted(counts.orderBy(F.abs("signal").desc(), "term").limit(max_terms).select("term", "signal").collect())
+        terms = np.array([row.term for row in best], np.int64)
+        typical = np.array([row.signal > 5 for row in best], bool)
+
+        def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    text, known = _features(part["text"], terms)
+                    offsets = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
+                    known = pa.ListArray.from_arrays(offsets, known.astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], known], ["doc_id", "toxic", "known"])
+
+        held = sample.select("doc_id", "toxic", "text").mapInArrow(features, "doc_id long, toxic int, known array<int>").orderBy("doc_id").toArrow()
+        grade = held["toxic"].to_numpy().astype(np.int64)
+        known = held["known"].combine_chunks()
+        row = np.repeat(np.arange(len(grade)), known.value_lengths().to_numpy())
+        column = known.flatten().to_numpy().astype(np.int64)
+        strength = np.bincount(row[typical[column]] if len(row) else row, minlength=len(grade))
         if grade.any():
             cuts = np.quantile(strength[grade > 0], np.arange(1, levels) / levels)
             grade[grade > 0] += np.searchsorted(cuts, strength[grade > 0])
         weights, thresholds = cls._solve(row, column, grade, len(terms), levels)
-        return cls(np.array(list(terms), np.int64), weights, thresholds)
+        return cls(terms, weights, thresholds)
 
     @staticmethod
     def _solve(row: np.ndarray, column: np.ndarray, grade: np.ndarray, size: int, levels: int,
@@ -120,14 +140,8 @@ class SeverityModel:
         def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch):
-                    words, begins = word_fingerprints(part["text"], punctuation=True)
-                    words = words.view(np.int64)
-                    at = np.minimum(np.searchsorted(terms, words), max(len(terms) - 1, 0))
-                    known = np.flatnonzero(terms[at] == words) if len(terms) else np.zeros(0, np.int64)
-                    text = np.searchsorted(begins, known, "right") - 1
-                    found = np.unique(text * max(len(terms), 1) + at[known]) if len(terms) else known
-                    size = max(len(terms), 1)
-                    score = np.bincount(found // size, weights[found % size] if len(terms) else None, minlength=part.num_rows)
+                    text, known = _features(part["text"], terms)
+                    score = np.bincount(text, weights[known], minlength=part.num_rows)
                     above = _sigmoid(score[:, None] - thresholds)
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], pa.array(above.sum(axis=1)), pa.array(above[:, 0])], ["doc_id", "severity", "toxic_probability"])
