@@ -112,17 +112,25 @@ class NoticeFinder:
             return found
         for paragraph in re.finditer(r"[^\n]+(?:\n[^\n]+)*", text):
             blocks = [(m.start(), m.end()) for m in re.finditer(r"[^\n]+", paragraph[0])]
-            whole = [(0, len(paragraph[0]))] if len(blocks) > 1 and len(paragraph[0]) <= 4000 else []
-            before = len(found)
+            whole = [(0, len(paragraph[0]))] if len(blocks) > 1 else []
             for begin, end in [*blocks, *whole]:
                 block = paragraph[0][begin:end]
-                if len(found) > before and (begin, end) in whole or not any(mark in block.lower() for mark in MARKS):
+                if not any(mark in block.lower() for mark in MARKS):
                     continue
                 for first, last in self._sentences(block):
                     if match := self.compare(block[first:last]):
                         at = paragraph.start() + begin
                         found.append(Match(at + first, at + last, *match))
-        return found
+        return self._distinct(found)
+
+    @staticmethod
+    def _distinct(found: list[Match]) -> list[Match]:
+        """`found` in order of position; of overlapping matches of one licence only the shortest."""
+        kept: list[Match] = []
+        for match in sorted(found, key=lambda m: m.end - m.begin):
+            if not any(m.license == match.license and m.begin < match.end and match.begin < m.end for m in kept):
+                kept.append(match)
+        return sorted(kept)
 
     def _sentences(self, block: str) -> Iterator[tuple[int, int]]:
         """The block itself if it is about as long as a notice, else the stretches around its marks."""

@@ -1,4 +1,5 @@
 from collections import Counter
+from textwrap import fill
 
 from claimsight.llm import jobs
 from claimsight.llm.licenses import NOTICES, NoticeFinder, find_licenses
@@ -28,6 +29,16 @@ def test_changed_wording_and_ordinary_text():
     assert match.license == "MIT"
 
 
+def test_wrapped_notices_in_long_paragraphs():
+    finder = NoticeFinder(NOTICES)
+    filler = "\n".join(["plain words of an ordinary line"] * 200)
+    wrapped = {i: fill(wording, 60) for i, wording in NOTICES if i in ("MIT", "GPL-3.0") and len(wording) > 100}
+    for license_id, notice in wrapped.items():
+        assert [m.license for m in finder.find(f"{filler}\n{notice}\n{filler}")] == [license_id]
+        both = finder.find(f"Licensed under CC BY-NC 4.0.\n{filler}\n{notice}\n{filler}")
+        assert [m.license for m in both] == ["CC-BY-NC-4.0", license_id]
+
+
 def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.1"
     texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
