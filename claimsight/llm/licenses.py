@@ -1,18 +1,18 @@
 """Finds licence notices in documents by compressing text against known notices.
 
-A block that resembles a notice compresses far better when the notice is given as a
-dictionary. The notices are ranked by how many bytes each saves, and the best is confirmed by
-the words in which the block differs from it.
+A stretch of text that holds a notice compresses far better when the notice is given as a
+dictionary. Notices that save enough bytes are aligned with the stretch word by word, which
+gives every place where they stand and the words in which these differ from them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -46,8 +46,10 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
-#: Text, in lower case, of which every block has some that is compared with the notices.
-MARKS = ("licen", "permission is", "permitted provided", "free software", "waived all")
+#: Parts of words, in lower case, of which every notice has some. Only text near them is compared.
+MARKS = ("licen", "permission", "permitted", "software", "waived")
+
+WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
 
 
 class Match(NamedTuple):
@@ -59,90 +61,82 @@ class Match(NamedTuple):
     added: list[str]
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[\w.+-]*\w", text.lower())
-
-
 class NoticeFinder:
-    """Compares blocks of text with `notices` (identifier, wording)."""
+    """Compares text with `notices` (identifier, wording), word by word and across line breaks."""
 
-    def __init__(self, notices: list[tuple[str, str]], least_saved: float = 0.3, least_alike: float = 0.8):
+    def __init__(self, notices: list[tuple[str, str]], least_saved: float = 0.1, least_alike: float = 0.8):
         self.least_saved, self.least_alike = least_saved, least_alike
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(level=12, write_content_size=False)
         self.notices = []
         for license_id, wording in notices:
-            words = _words(wording)
+            words = WORD.findall(wording.lower())
             data = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((license_id, words, zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)))
-
-    def compare(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        """The notice that `block` holds: identifier, share of bytes saved, words missing and added; or None.
-
-        All notices that save enough are tried, the best first. Words before and after the
-        notice don't count as added.
-        """
-        words = _words(block)
-        data = " ".join(words).encode()
-        if not data:
-            return None
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(packer.compress(data))) / min(alone, len(" ".join(own)) + 8), -k)
-                        for k, (_, own, packer) in enumerate(self.notices))
-        best = None
-        for saved, k in reversed(ranked):
-            license_id, own, _ = self.notices[-k]
-            if saved < self.least_saved:
-                break
-            steps = SequenceMatcher(None, own, words, autojunk=False).get_opcodes()
-            inner = steps[steps[0][0] == "insert":len(steps) - (steps[-1][0] == "insert")]
-            missing = [w for kind, a, b, _, _ in inner if kind in ("delete", "replace") for w in own[a:b]]
-            added = [w for kind, _, _, a, b in inner if kind in ("insert", "replace") for w in words[a:b]]
-            alike = 1 - (len(missing) + len(added)) / len(own)
-            # A version or name that differs is another licence, however alike the rest is.
-            names = [w for w in missing if any(c.isdigit() for c in w) or w in license_id.lower().split("-")]
-            if alike >= self.least_alike and not names and (best is None or alike > best[0]):
-                best = alike, (license_id, saved, missing, added)
-        return best and best[1]
+            self.notices.append((license_id, words, zstandard.ZstdCompressor(level=12, dict_data=data, write_content_size=False, write_dict_id=False)))
 
     def find(self, text: str) -> list[Match]:
-        """The notices in the lines of `text` and in its paragraphs of several lines, with positions in code points."""
-        found: list[Match] = []
+        """All notices in `text`, in order, with positions in code points. Of overlapping ones the fullest counts."""
         lowered = text.lower()
         if not any(mark in lowered for mark in MARKS):
-            return found
-        for paragraph in re.finditer(r"[^\n]+(?:\n[^\n]+)*", text):
-            blocks = [(m.start(), m.end()) for m in re.finditer(r"[^\n]+", paragraph[0])]
-            whole = [(0, len(paragraph[0]))] if len(blocks) > 1 else []
-            for begin, end in [*blocks, *whole]:
-                block = paragraph[0][begin:end]
-                if not any(mark in block.lower() for mark in MARKS):
+            return []
+        places = [m.span() for m in WORD.finditer(text)]
+        words = [text[begin:end].lower() for begin, end in places]
+        marked = [k for k, word in enumerate(words) if any(mark in word for mark in MARKS)]
+        alone: dict[tuple[int, int], int] = {}
+        found = []
+        for license_id, own, packer in self.notices:
+            # Stretches overlap by the longest span that a notice can have, so each notice lies whole in one.
+            reach = int(len(own) * (2 - self.least_alike)) + 1
+            for k in sorted({max(m // reach - back, 0) for m in marked for back in (0, 1)}):
+                first, last = k * reach, (k + 2) * reach
+                data = " ".join(words[first:last]).encode()
+                if (first, last) not in alone:
+                    alone[first, last] = len(self.plain.compress(data))
+                size = alone[first, last]
+                saved = (size - len(packer.compress(data))) / min(size, len(" ".join(own)) + 8)
+                if saved < self.least_saved:
                     continue
-                for first, last in self._sentences(block):
-                    if match := self.compare(block[first:last]):
-                        at = paragraph.start() + begin
-                        found.append(Match(at + first, at + last, *match))
-        return self._distinct(found)
-
-    @staticmethod
-    def _distinct(found: list[Match]) -> list[Match]:
-        """`found` in order of position; of overlapping matches of one licence only the shortest."""
+                for begin, end, missing, added in self._places(own, words[first:last]):
+                    # A version or name that differs is another licence, however alike the rest is.
+                    if not any(any(c.isdigit() for c in w) or w in license_id.lower().split("-") for w in missing):
+                        match = Match(places[first + begin][0], places[first + end - 1][1], license_id, saved, missing, added)
+                        found.append((2 * len(missing) + len(added) - len(own), match))
         kept: list[Match] = []
-        for match in sorted(found, key=lambda m: m.end - m.begin):
-            if not any(m.license == match.license and m.begin < match.end and match.begin < m.end for m in kept):
+        for _, match in sorted(found):
+            if not any(match.begin < other.end and other.begin < match.end for other in kept):
                 kept.append(match)
         return sorted(kept)
 
-    def _sentences(self, block: str) -> Iterator[tuple[int, int]]:
-        """The block itself if it is about as long as a notice, else the stretches around its marks."""
-        longest = max(len(" ".join(own)) for _, own, _ in self.notices)
-        if len(block) <= 2 * longest:
-            yield 0, len(block)
-            return
-        end = 0
-        for mark in re.finditer("|".join(MARKS), block, re.IGNORECASE):
-            if mark.start() >= end:
-                first, end = max(mark.start() - 60, 0), min(mark.start() + longest + 60, len(block))
-                yield first, end
+    def _places(self, own: list[str], words: list[str]) -> Iterator[tuple[int, int, list[str], list[str]]]:
+        """(begin, end, missing, added) of each place in `words` that is alike enough to `own`, without overlaps.
+
+        `costs[i][j]` is the least number of missing and added words with which the first i
+        words of `own` end before word j.
+        """
+        numbers = {word: k for k, word in enumerate(own)}
+        codes = np.array([numbers.get(word, -1) for word in words])
+        columns = np.arange(len(words) + 1)
+        costs = [np.zeros(len(words) + 1, int)]
+        for word in own:
+            row = costs[-1] + 1
+            row[1:] = np.where(codes == numbers[word], costs[-1][:-1], row[1:])
+            costs.append(np.minimum.accumulate(row - columns) + columns)
+        taken: list[tuple[int, int]] = []
+        for end in np.argsort(costs[-1], kind="stable").tolist():
+            if 1 - costs[-1][end] / len(own) < self.least_alike:
+                return
+            i, j, missing, added = len(own), end, [], []
+            while i:
+                if j and own[i - 1] == words[j - 1]:
+                    i, j = i - 1, j - 1
+                elif costs[i][j] == costs[i - 1][j] + 1:
+                    i -= 1
+                    missing.append(own[i])
+                else:
+                    j -= 1
+                    added.append(words[j])
+            if not any(j < last and first < end for first, last in taken):
+                taken.append((j, end))
+                yield j, end, missing[::-1], added[::-1]
 
 
 @lru_cache(1)

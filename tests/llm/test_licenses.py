@@ -39,6 +39,18 @@ def test_wrapped_notices_in_long_paragraphs():
         assert [m.license for m in both] == ["CC-BY-NC-4.0", license_id]
 
 
+def test_several_notices_on_one_line():
+    finder = NoticeFinder(NOTICES)
+    text = "Released under the MIT License. Licensed under CC BY-NC 4.0."
+    assert [(m.license, text[m.begin:m.end]) for m in finder.find(text)] == [
+        ("MIT", "Released under the MIT License"), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
+    grant = next(wording for i, wording in NOTICES if i == "MIT" and len(wording) > 100)
+    for n_between in range(0, 80, 5):
+        line = f"{'before ' * 100}a license {'word ' * n_between}{grant}{' after' * 100}"
+        assert [(m.license, line[m.begin:m.end]) for m in finder.find(line)] == [("MIT", grant)]
+    assert len(finder.find(f"{grant} {grant}\n{text}")) == 4
+
+
 def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.1"
     texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
