@@ -20,6 +20,27 @@ from pyspark.sql import DataFrame
 from claimsight.llm.columns import as_document
 from claimsight.llm.shingles import slices
 
+#: Names of the GNU licences, by SPDX identifier, with their versions.
+GNU = [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+]
+
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met")
+BSD_COPIES = (f"{BSD_OPENING}: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+              "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+              "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                   "This product includes software developed by the organization.")
+BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+
 #: Usual wording of notices, by SPDX identifier. A licence can have several.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -29,27 +50,31 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    *((i, f"This work is licensed under the GNU {name} Public License, version {version}.") for i, name, version in GNU),
+    *((i, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+          f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+          "option) any later version.") for i, name, version in GNU),
+    *((i, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+          f"Public License version {version} as published by the Free Software Foundation.") for i, name, version in GNU),
+    # The opening alone doesn't tell which of the BSD licences it is.
+    ("LicenseRef-BSD", BSD_OPENING),
+    ("BSD-2-Clause", BSD_COPIES),
+    ("BSD-3-Clause", f"{BSD_COPIES} {BSD_NAMES}"),
+    ("BSD-4-Clause", f"{BSD_COPIES} {BSD_ADVERTISING} {BSD_NAMES}"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code, _ in CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for code, name in CREATIVE_COMMONS),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
+#: Words that tell a licence from others with nearly the same wording.
+NAMES = {"mit", "apache", "affero", "lesser", "mozilla", "nc", "nd", "sa", "attribution", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+
 #: Parts of words, in lower case, of which every notice has some. Only text near them is compared.
 MARKS = ("licen", "permission", "permitted", "software", "waived")
 
-WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
+WORD = re.compile(r"\w+(?:[.+]+\w+)*")
+VERSION = re.compile(r"v?\d(\.\d+)*")
 
 
 class Match(NamedTuple):
@@ -96,8 +121,7 @@ class NoticeFinder:
                 if saved < self.least_saved:
                     continue
                 for begin, end, missing, added in self._places(own, words[first:last]):
-                    # A version or name that differs is another licence, however alike the rest is.
-                    if not any(any(c.isdigit() for c in w) or w in license_id.lower().split("-") for w in missing):
+                    if not self._is_other(license_id, own, missing, added):
                         match = Match(places[first + begin][0], places[first + end - 1][1], license_id, saved, missing, added)
                         found.append((2 * len(missing) + len(added) - len(own), match))
         kept: list[Match] = []
@@ -106,6 +130,13 @@ class NoticeFinder:
                 kept.append(match)
         return sorted(kept)
 
+    @staticmethod
+    def _is_other(license_id: str, own: list[str], missing: list[str], added: list[str]) -> bool:
+        """Whether a version or name differs: that is another licence, however alike the rest is."""
+        versioned = any(VERSION.fullmatch(w) for w in own)
+        return any(any(c.isdigit() for c in w) or w in NAMES or w in license_id.lower().split("-") for w in missing) \
+            or any(w in NAMES or versioned and VERSION.fullmatch(w) for w in added)
+
     def _places(self, own: list[str], words: list[str]) -> Iterator[tuple[int, int, list[str], list[str]]]:
         """(begin, end, missing, added) of each place in `words` that is alike enough to `own`, without overlaps.
 

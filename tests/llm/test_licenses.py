@@ -51,6 +51,31 @@ def test_several_notices_on_one_line():
     assert len(finder.find(f"{grant} {grant}\n{text}")) == 4
 
 
+def test_licences_of_nearly_the_same_wording():
+    finder = NoticeFinder(NOTICES)
+    header = ("# This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as\n"
+              "# published by the Free Software Foundation; either version {}\n# of the License, or (at your option) any later version.")
+    for work, name, version, license_id in [
+            ("program", "General", "2", "GPL-2.0"), ("program", "General", "3", "GPL-3.0"), ("library", "General", "2", "GPL-2.0"),
+            ("library", "Lesser General", "2.1", "LGPL-2.1"), ("library", "Library General", "2", "LGPL-2.0"),
+            ("program", "Lesser General", "3", "LGPL-3.0"), ("program", "Affero General", "3", "AGPL-3.0")]:
+        assert [m.license for m in finder.find(header.format(work, name, version))] == [license_id]
+    assert finder.find(header.format("program", "Affero General", "2")) == []
+    clauses = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright\n   notice, this list of conditions and the following disclaimer in the\n"
+        "   documentation and/or other materials provided with the distribution.",
+        "3. Neither the name of the University nor the names of its contributors\n   may be used to endorse or promote products derived from this software\n"
+        "   without specific prior written permission."]
+    for n, license_id in [(1, "LicenseRef-BSD"), (3, "BSD-2-Clause"), (4, "BSD-3-Clause")]:
+        text = "\n\n".join([*clauses[:n], "THIS SOFTWARE IS PROVIDED \"AS IS\""])
+        assert [m.license for m in finder.find(text)] == [license_id]
+    for text, license_id in [("Licensed under CC BY NC 4.0.", "CC-BY-NC-4.0"), ("Licensed under CC-BY-4.0", "CC-BY-4.0"),
+                             ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0")]:
+        assert [m.license for m in finder.find(text)] == [license_id]
+
+
 def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.1"
     texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
