@@ -17,7 +17,7 @@ from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
 from claimsight.llm.secrets import find_secrets, listed
 from claimsight.llm.toxicity import SeverityModel
 from claimsight.llm.warc import read_captures, write_archives
-from claimsight.llm.workspace import Workspace, file_batches
+from claimsight.llm.workspace import Workspace, file_batches, key_batches
 from claimsight.sources.tables import table_path
 
 
@@ -29,7 +29,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the long lines that at least five documents share, as counts and a digest."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     lines = RepeatedLines(Workspace(spark, "line-dedup"))
-    for batch in file_batches(docs):
+    for batch in key_batches(docs, "doc_id"):
         lines.add(batch)
     return lines.remove_from(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

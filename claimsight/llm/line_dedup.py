@@ -41,7 +41,7 @@ class RepeatedLines:
         self.levels = Levels(space, "line", _merge)
 
     def add(self, docs: DataFrame) -> None:
-        """Take in a new batch. Each document comes in one batch only."""
+        """Take in a new batch. All rows of one document id must come in the same batch."""
         own = _long_lines(docs.filter("doc_id is not null"), self.min_chars).select("line", "doc_id").distinct() \
             .groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         for run in self.levels.runs.values():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsight.sources import storage
 
@@ -63,3 +64,8 @@ def file_batches(table: DataFrame, most: int = 4) -> list[DataFrame]:
     each = max(1, -(-len(files) // most))
     read = table.sparkSession.read.schema(table.schema)
     return [read.parquet(*files[k : k + each]) for k in range(0, len(files), each)] or [table]
+
+
+def key_batches(table: DataFrame, key: str, count: int = 4) -> list[DataFrame]:
+    """`table` as `count` batches by a hash of `key`, so that all rows of one key come in one batch."""
+    return [table.filter(F.pmod(F.xxhash64(key), F.lit(count)) == k) for k in range(count)]

@@ -14,7 +14,7 @@ from claimsight.llm.jobs import read
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.near_duplicates import NearDuplicates
 from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
-from claimsight.llm.workspace import Workspace, file_batches
+from claimsight.llm.workspace import Workspace, key_batches
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the long lines that many of them share."""
     lines = RepeatedLines(Workspace(spark, "pipeline-lines"))
-    for batch in file_batches(docs):
+    for batch in key_batches(docs, "doc_id"):
         lines.add(batch)
     return with_text(lines.remove_from(docs), F.col("kept"))
 

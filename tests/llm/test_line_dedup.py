@@ -35,6 +35,15 @@ def test_batches_give_the_same_as_one_pass(spark):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+def test_repeated_row_in_another_file_counts_once(spark, tmp_path):
+    files = [[(1, SHARED), (2, SHARED)], [(3, SHARED)], [(4, SHARED)], [(1, SHARED)]]
+    for rows in files:
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(map(tuple, jobs.line_dedup(spark, str(tmp_path)).collect()))
+    assert got == brute_force([row for rows in files for row in rows])
+    assert not any(n_dropped for _, _, n_dropped, _ in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     lines = RepeatedLines(Workspace(spark, "test"))
