@@ -2,8 +2,8 @@
 
 Items are cut into windows of consecutive words. The index holds a posting (term, document,
 position) for every occurrence of a term that some window uses. The postings of each window's
-rarest terms are shifted by the terms' offsets and intersected; what is left is compared word
-by word with the document, as an exact phrase or as the same words close together.
+rarest terms are intersected by stretches of the documents; what is left is compared word by
+word with the document, as an exact phrase or as the same words close together.
 """
 
 from __future__ import annotations
@@ -47,20 +47,24 @@ class PhraseIndex:
             tokens.select("doc_id", "place", F.xxhash64("word").alias("term")).join(terms, "term", "left_semi"), "postings")
 
     def _candidates(self, slack: int) -> DataFrame:
-        """(doc_id, start, window) where the two rarest terms of a window stand at their places, within `slack`."""
+        """(doc_id, start, window, reach) where the two rarest terms of a window stand close enough together.
+
+        Stretches of a document begin every `reach` words and are twice as long, so any two
+        words less than `reach` apart lie in one. `start` is where a stretch begins.
+        """
         counts = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        different = F.array_distinct("words")
         placed = self.windows.select("window", "words").distinct() \
-            .select("window", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word")) \
+            .select("window", (F.size("words") + 2 * slack).alias("reach"), F.least(F.size(different), F.lit(2)).alias("needed"), F.explode(different).alias("word")) \
             .withColumn("term", F.xxhash64("word")).join(counts, "term")
-        rarest = Window.partitionBy("window").orderBy("frequency", "term", "offset")
-        lists = placed.withColumn("rank", F.row_number().over(rarest)).filter("rank <= 2") \
-            .select("window", "term", "offset", "rank", F.least("size", F.lit(2)).alias("needed"))
+        rarest = Window.partitionBy("window").orderBy("frequency", "term")
+        lists = placed.withColumn("rank", F.row_number().over(rarest)).filter("rank <= 2").select("window", "term", "rank", "reach", "needed")
         lists = self.space.store(lists, "rarest-terms")
-        shifts = F.when(F.col("rank") == 1, F.sequence(F.lit(-slack), F.lit(slack))).otherwise(F.array(F.lit(0)))
-        starts = self.postings.join(lists, "term").withColumn("shift", F.explode(shifts)) \
-            .withColumn("start", F.col("place") - F.col("offset") + F.col("shift")).filter("start >= 0")
-        return starts.groupBy("doc_id", "start", "window", "needed").agg(F.bit_or("rank").alias("ranks")) \
-            .filter("ranks = if(needed = 2, 3, 1)").select("doc_id", "start", "window")
+        own = F.floor(F.col("place") / F.col("reach")).cast("int")
+        starts = self.postings.join(lists, "term") \
+            .withColumn("stretch", F.explode(F.array_distinct(F.array(own, F.greatest(own - 1, F.lit(0))))))
+        return starts.groupBy("doc_id", "stretch", "window", "reach", "needed").agg(F.bit_or("rank").alias("ranks")) \
+            .filter("ranks = if(needed = 2, 3, 1)").select("doc_id", (F.col("stretch") * F.col("reach")).alias("start"), "window", "reach")
 
     def matches(self, slack: int = 1) -> DataFrame:
         """(doc_id, n_words, n_hit, items, near_items): what was found in each document.
@@ -71,21 +75,26 @@ class PhraseIndex:
         items without words, match nothing. Repeated rows each have their own result.
         """
         found = self._candidates(slack).join(self.windows.select("window", "words").distinct(), "window") \
-            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "window", "words")).alias("candidates"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "window", "words", "reach")).alias("candidates"))
         checked = as_document(self.docs).join(found, "doc_id", "left") \
             .withColumn("words", words_of(F.col("text"))) \
             .withColumn("n_words", F.size("words").cast("bigint"))
 
+        def starts(c: Column) -> Column:
+            return F.sequence(c["start"], c["start"] + c["reach"] - 1)
+
         def exact(c: Column) -> Column:
-            return F.slice("words", c["start"] + 1, F.size(c["words"])) == c["words"]
+            size = F.size(c["words"])
+            begins = F.filter(starts(c), lambda k: F.slice("words", k + 1, size) == c["words"])
+            return F.transform(begins, lambda k: F.struct(k.alias("start"), size.alias("size"), c["window"].alias("window")))
 
         def near(c: Column) -> Column:
-            first = F.greatest(c["start"] + 1 - slack, F.lit(1))
-            return F.size(F.array_except(c["words"], F.slice("words", first, F.size(c["words"]) + 2 * slack))) == 0
+            lacks = lambda first, length: F.size(F.array_except(c["words"], F.slice("words", first + 1, length))) > 0
+            return ~lacks(c["start"], 2 * c["reach"]) & F.exists(starts(c), lambda k: ~lacks(k, c["reach"]))
 
-        places = F.flatten(F.transform("phrases", lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1)))
+        places = F.flatten(F.transform("phrases", lambda c: F.sequence(c["start"], c["start"] + c["size"] - 1)))
         checked = self.space.store(
-            checked.withColumn("phrases", F.filter("candidates", exact)).withColumn("close", F.filter("candidates", near)).select(
+            checked.withColumn("phrases", F.flatten(F.transform("candidates", exact))).withColumn("close", F.filter("candidates", near)).select(
                 "doc_id", F.xxhash64("text").alias("text_key"), "n_words",
                 F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("bigint").alias("n_hit"),
                 F.transform("phrases", lambda c: c["window"]).alias("exact_windows"),

@@ -57,6 +57,18 @@ def test_near_phrases(spark):
     assert [found[k].near_items for k in (1, 2, 3)] == [[1], [1], []]
 
 
+def test_near_phrases_with_the_rarest_words_moved(spark):
+    items = spark.createDataFrame([(1, "k1 k2 k3 k4 k5 k6 k7 k8 rare1 rare2")], "item_id long, text string")
+    frequent = "k1 k2 k3 k4 k5 k6 k7 k8"
+    near = [f"{'x ' * n}{text}" for n in range(13) for text in (
+        f"{frequent} rare2 rare1", f"rare2 {frequent} rare1", f"{frequent} rare1 x y rare2")]
+    far = [f"{frequent} rare1 x y z rare2", f"{frequent} rare1"]
+    docs = spark.createDataFrame([*enumerate(near + far), (100, " ".join([frequent] * 50))], "doc_id long, text string")
+    found = {r.doc_id: r for r in PhraseIndex(Workspace(spark, "test"), docs, items).matches().collect()}
+    assert all(r.n_hit == 0 for r in found.values())
+    assert [k for k, r in sorted(found.items()) if r.near_items == [1]] == list(range(len(near)))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     assert PhraseIndex(Workspace(spark, "test"), none, none).matches().count() == 0
