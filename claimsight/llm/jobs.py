@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm.bpe import encode_documents
+from claimsight.llm.copied_words import CopiedWords
 from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.licenses import find_licenses
 from claimsight.llm.line_dedup import RepeatedLines
@@ -116,3 +117,10 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences that notices in it name, and where these notices stand."""
     found = find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
+def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words that lie in a sequence of 20 that stands earlier in the corpus."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return CopiedWords(Workspace(spark, "copied-words"), docs).remove().select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
