@@ -18,6 +18,7 @@ from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
 from claimsight.llm.secrets import find_secrets, listed
 from claimsight.llm.toxicity import SeverityModel
 from claimsight.llm.warc import read_captures, write_archives
+from claimsight.llm.whitening import Whitening
 from claimsight.llm.workspace import Workspace, file_batches, key_batches
 from claimsight.sources.tables import table_path
 
@@ -124,3 +125,14 @@ def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return CopiedWords(Workspace(spark, "copied-words"), docs).remove().select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's strongest whitened components, one row for each."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    model = Whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(spread / model.variance)) for spread in model.spreads]).cast("array<double>")
+    return model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
