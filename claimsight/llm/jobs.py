@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm.bpe import encode_documents
+from claimsight.llm.conversations import ConversationRepair, digests
 from claimsight.llm.copied_words import CopiedWords
 from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.licenses import find_licenses
@@ -136,3 +138,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"),
         F.col("deviation").cast("bigint").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
+
+
+def repaired_conversations(spark: SparkSession, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each of `conversations` (conv_id) with the faults of its `turns`, the cheapest repair, and a digest of the result.
+
+    Conversations without turns have no faults and an empty result.
+    """
+    repair = ConversationRepair(Workspace(spark, "conversations"), turns)
+    found = repair.report().join(digests(repair.repaired()), "conv_id", "left")
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left") \
+        .na.fill(0, ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]).na.fill({"audit": "", "repaired_sha256": hashlib.sha256(b"").hexdigest()})
