@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, entity, fraud, mutations, rules
+from claimsight.operators import audit, cdc, entity, fraud, mutations, rules, script
 from claimsight.plans import catalog, dashboards
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
@@ -436,6 +436,35 @@ def purge_policies(spark: SparkSession, data_dir: str, keys: DataFrame,
     return storage.write_parquet(outcome, f"{run}/outcome")
 
 
+def run_change_script(spark: SparkSession, data_dir: str, changes: script.ChangeScript,
+                      rewrite_tables: bool = True) -> DataFrame:
+    """Run a mixed script of changes and reconcile the row counts of the six fed tables.
+
+    Writes the changes as events of the change feed, the refused requests and the updated
+    tables.  Without ``rewrite_tables`` only rows that the script names are written, as
+    events to apply later; the counts then come from these.
+    """
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "change_script")
+
+    def store(stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        written = storage.write_many({f"{run}/{stage}/{name}": df for name, df in frames.items()})
+        return {name: written[f"{run}/{stage}/{name}"][0] for name in frames}
+
+    result = script.run_script(t, changes, store)
+    store("report", {"refused": result.refused})
+    live = lambda tables, alias: reduce(DataFrame.unionByName, [
+        expr.live(tables[name]).agg(F.count("*").alias(alias)).select(F.lit(name).alias("tbl"), alias)
+        for name in schemas.FED_TABLES])
+    counts = live(t, "live_before").join(result.counts, "tbl")
+    after = F.col("live_before") + F.col("inserted") - F.col("deleted")
+    if rewrite_tables:
+        counts = counts.join(live(store("tables", {
+            name: cdc.apply_few(t[name], result.events, name) for name in schemas.FED_TABLES}), "live_after"), "tbl")
+        after = F.col("live_after")
+    return counts.select("tbl", "live_before", after.alias("live_after"), "inserted", "updated", "deleted")
+
+
 # Sources, sinks and publishing
 
 

@@ -4,9 +4,10 @@ Semantics (the same for batch and streaming application):
 
 * Copies of one ``_seq`` count once, at their earliest ``received_at``.
 * Events are checked in order for an unknown table, an unknown operation, a row image
-  that is not a JSON object, an image whose primary key differs from ``row_key`` or
-  has a field that can't be read as its column's type, and updates or deletes of keys that were never landed nor inserted (orphans).  Rejected
-  events are set aside with their reason, never silently dropped.
+  that is not a JSON object, an image whose primary key differs from ``row_key``, updates
+  or deletes of keys that were never landed nor inserted (orphans), and an image field that
+  can't be read as its column's type.  Rejected events are set aside with their reason,
+  never silently dropped.
 * Per key, the event with the highest ``_seq`` supplies every source column, parsed
   from its JSON image under the table's declared schema (money parsed exactly as
   decimal).  A landed row ranks below every event of its key.  A delete keeps the row
@@ -95,7 +96,6 @@ def classify_events(events: DataFrame, tables, names=schemas.FED_TABLES) -> Data
         .when(~F.col("_op").isin(OPS) | F.col("_op").isNull(), "unknown_op")
         .when(~F.coalesce(is_json_object(F.col("row_image")), F.lit(False)), "malformed_json")
         .when(~F.coalesce(image_key() == F.col("row_key"), F.lit(False)), "key_mismatch")
-        .when(has_unreadable_field(), "unreadable_field")
     )
     ev = ev.withColumn("reason", reason)
     on = ["source_table", "row_key"]
@@ -106,8 +106,9 @@ def classify_events(events: DataFrame, tables, names=schemas.FED_TABLES) -> Data
     known = landed_hit.unionByName(inserted).distinct().withColumn("_known", F.lit(True))
     ev = ev.join(known, on, "left")
     orphan = ok & F.col("_op").isin("U", "D") & F.col("_known").isNull()
-    return ev.withColumn("reason", F.when(orphan, F.lit("orphan")).otherwise(F.col("reason"))) \
-        .drop("_known")
+    return ev.withColumn("reason", F.when(orphan, F.lit("orphan"))
+                         .when(ok & has_unreadable_field(), F.lit("unreadable_field"))
+                         .otherwise(F.col("reason"))).drop("_known")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -182,6 +183,19 @@ def merge_changes(current: DataFrame, events: DataFrame, table: str,
     return j.filter(keep).select(*out)
 
 
+def apply_few(landed: DataFrame, events: DataFrame, table: str) -> DataFrame:
+    """Apply valid events that touch few of a large table's rows.
+
+    Only touched rows are merged.  All others are passed on by joins with the touched keys
+    alone, which the planner broadcasts if they are small, so the table is not shuffled.
+    """
+    images = parse_images(events, table)
+    key = schemas.PRIMARY_KEY[table]
+    touched = images.select(F.col("row_key").alias(key)).distinct()
+    merged = merge_changes(landed.join(touched, key, "left_semi"), images, table)
+    return landed.join(touched, key, "left_anti").unionByName(merged.select(*landed.columns))
+
+
 def apply_changes(landed: DataFrame, events: DataFrame, table: str, tables=None) -> DataFrame:
     """Bring one landed table up to date with the whole change feed.
 

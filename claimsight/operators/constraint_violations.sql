@@ -19,7 +19,7 @@ SELECT tbl, rule, col, CAST(violations AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'customers', 'length', 'zip_code', count(*) FILTER (WHERE length(zip_code) > 10) FROM (SELECT * FROM customers WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'customers', 'length', 'state', count(*) FILTER (WHERE length(state) > 2) FROM (SELECT * FROM customers WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriters' AS tbl, 'primary_key' AS rule, 'underwriter_id' AS col, count(*) FILTER (WHERE underwriter_id IS NULL) + count(underwriter_id) - count(DISTINCT underwriter_id) AS violations FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
-  UNION ALL SELECT 'underwriters' AS tbl, 'unique' AS rule, 'employee_id' AS col, count(*) FILTER (WHERE employee_id IS NULL) + count(employee_id) - count(DISTINCT employee_id) AS violations FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
+  UNION ALL SELECT 'underwriters' AS tbl, 'unique' AS rule, 'employee_id' AS col, count(employee_id) - count(DISTINCT employee_id) AS violations FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriters', 'not_null', 'underwriter_id', count(*) FILTER (WHERE underwriter_id IS NULL) FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriters', 'not_null', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriters', 'not_null', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
@@ -30,7 +30,7 @@ SELECT tbl, rule, col, CAST(violations AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'underwriters', 'length', 'last_name', count(*) FILTER (WHERE length(last_name) > 100) FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriters', 'length', 'employee_id', count(*) FILTER (WHERE length(employee_id) > 20) FROM (SELECT * FROM underwriters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'adjusters' AS tbl, 'primary_key' AS rule, 'adjuster_id' AS col, count(*) FILTER (WHERE adjuster_id IS NULL) + count(adjuster_id) - count(DISTINCT adjuster_id) AS violations FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
-  UNION ALL SELECT 'adjusters' AS tbl, 'unique' AS rule, 'employee_id' AS col, count(*) FILTER (WHERE employee_id IS NULL) + count(employee_id) - count(DISTINCT employee_id) AS violations FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
+  UNION ALL SELECT 'adjusters' AS tbl, 'unique' AS rule, 'employee_id' AS col, count(employee_id) - count(DISTINCT employee_id) AS violations FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'adjusters', 'not_null', 'adjuster_id', count(*) FILTER (WHERE adjuster_id IS NULL) FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'adjusters', 'not_null', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'adjusters', 'not_null', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
@@ -42,7 +42,7 @@ SELECT tbl, rule, col, CAST(violations AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'adjusters', 'length', 'employee_id', count(*) FILTER (WHERE length(employee_id) > 20) FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'adjusters', 'length', 'region', count(*) FILTER (WHERE length(region) > 50) FROM (SELECT * FROM adjusters WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'policies' AS tbl, 'primary_key' AS rule, 'policy_id' AS col, count(*) FILTER (WHERE policy_id IS NULL) + count(policy_id) - count(DISTINCT policy_id) AS violations FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
-  UNION ALL SELECT 'policies' AS tbl, 'unique' AS rule, 'policy_number' AS col, count(*) FILTER (WHERE policy_number IS NULL) + count(policy_number) - count(DISTINCT policy_number) AS violations FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
+  UNION ALL SELECT 'policies' AS tbl, 'unique' AS rule, 'policy_number' AS col, count(policy_number) - count(DISTINCT policy_number) AS violations FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'policies', 'not_null', 'policy_id', count(*) FILTER (WHERE policy_id IS NULL) FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'policies', 'not_null', 'policy_number', count(*) FILTER (WHERE policy_number IS NULL) FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'policies', 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM (SELECT * FROM policies WHERE _deleted IS NOT TRUE)
@@ -68,7 +68,7 @@ SELECT tbl, rule, col, CAST(violations AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'underwriting_decisions', 'enum', 'decision', count(*) FILTER (WHERE decision IS NOT NULL AND decision NOT IN ('APPROVED', 'DECLINED', 'REFERRED', 'COUNTER_OFFER')) FROM (SELECT * FROM underwriting_decisions WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'underwriting_decisions', 'enum', 'risk_category', count(*) FILTER (WHERE risk_category IS NOT NULL AND risk_category NOT IN ('LOW', 'MEDIUM', 'HIGH', 'VERY_HIGH')) FROM (SELECT * FROM underwriting_decisions WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'claims' AS tbl, 'primary_key' AS rule, 'claim_id' AS col, count(*) FILTER (WHERE claim_id IS NULL) + count(claim_id) - count(DISTINCT claim_id) AS violations FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
-  UNION ALL SELECT 'claims' AS tbl, 'unique' AS rule, 'claim_number' AS col, count(*) FILTER (WHERE claim_number IS NULL) + count(claim_number) - count(DISTINCT claim_number) AS violations FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
+  UNION ALL SELECT 'claims' AS tbl, 'unique' AS rule, 'claim_number' AS col, count(claim_number) - count(DISTINCT claim_number) AS violations FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'claims', 'not_null', 'claim_id', count(*) FILTER (WHERE claim_id IS NULL) FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'claims', 'not_null', 'claim_number', count(*) FILTER (WHERE claim_number IS NULL) FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
   UNION ALL SELECT 'claims', 'not_null', 'policy_id', count(*) FILTER (WHERE policy_id IS NULL) FROM (SELECT * FROM claims WHERE _deleted IS NOT TRUE)
