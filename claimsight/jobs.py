@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimsight import schemas
 from claimsight.functions import expr
 from claimsight.operators import audit, cdc, entity, fraud, mutations, rules, script
-from claimsight.plans import catalog, dashboards
+from claimsight.plans import catalog, dashboards, figures
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
 from claimsight.sources.tables import Tables, load_tables
@@ -249,6 +249,17 @@ def risk_insights_page(spark: SparkSession, data_dir: str, product=None) -> Data
     return _write_page(spark, dashboards.risk_insights_page(ViewSet(t), t, product))
 
 
+def dashboard_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all four pages from one state of the tables; writes every report in full."""
+    run = storage.new_run_dir(spark, "dashboards")
+
+    def store(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        written = storage.write_many({f"{run}/{name}": df for name, df in frames.items()})
+        return {name: written[f"{run}/{name}"][0] for name in frames}
+
+    return figures.dashboard_figures(figures.store_pages(load_tables(spark, data_dir), store))
+
+
 # Audits
 
 

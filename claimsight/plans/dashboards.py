@@ -443,9 +443,10 @@ def filter_domains(kpi_underwriting: DataFrame, kpi_claims: DataFrame,
     })
 
 
-def risk_insights_page(views, tables, product: str | None = None) -> dict[str, DataFrame]:
-    """All components of the risk dashboard."""
-    profile_all = risk_factor_profile(tables["risk_factors"], tables["policies"])
+def risk_insights_page(views, tables, product: str | None = None,
+                       profile: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All components of the risk dashboard; ``profile`` is the factor profile if it is stored."""
+    profile_all = profile or risk_factor_profile(tables["risk_factors"], tables["policies"])
     profile = profile_all if product is None else risk_factor_profile(
         tables["risk_factors"], tables["policies"], product)
     cr = customer_risk(views.customer_360)
