@@ -51,6 +51,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def utc_text(ts: Column) -> Column:
+    """A timestamp as ``YYYY-MM-DD HH:MM:SS`` in UTC, whatever the session time zone."""
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    parts = [F.lpad((seconds / size % most).cast("int").cast("string"), 2, "0")
+             for size, most in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), F.concat_ws(":", *parts))
+
+
 def month_of_timestamp(ts: Column) -> Column:
     """First day of a timestamp's month in UTC, as a date."""
     return F.trunc(utc_date(ts), "month")

@@ -7,6 +7,7 @@ returns the lazy result DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, entity, fraud, mutations, rules, script
-from claimsight.plans import catalog, dashboards, figures
+from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script
+from claimsight.plans import actuarial, catalog, dashboards, figures
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
 from claimsight.sources.tables import Tables, load_tables
@@ -383,6 +384,26 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("difference"))
 
 
+def _valid_changes(t: Tables) -> DataFrame:
+    """The events of the feed that can be applied, stored so that each one is checked once."""
+    valid = cdc.valid_events(cdc.classify_events(t.change_events, t))
+    return storage.write_parquet(valid, f"{storage.new_run_dir(t.spark, 'valid_changes')}/events")
+
+
+def policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the version history of every policy, to join facts to the policy as it was."""
+    t = load_tables(spark, data_dir)
+    versions = history.policy_versions(t.policies, _valid_changes(t))
+    return storage.write_parquet(versions, f"{storage.new_run_dir(spark, 'policy_versions')}/versions")
+
+
+def change_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every field that the change feed altered, with old and new value."""
+    t = load_tables(spark, data_dir)
+    trail = history.change_audit_trail(t, _valid_changes(t))
+    return storage.write_parquet(trail, f"{storage.new_run_dir(spark, 'audit_trail')}/trail")
+
+
 # Table mutations.  Each takes a DataFrame of requests, writes the rewritten table(s)
 # to a fresh folder under the shared root, and returns the per-request outcome.
 
@@ -627,6 +648,26 @@ def change_lag_monitor(spark: SparkSession, data_dir: str, state_dir: str | None
     return mon.result()
 
 
+# Premiums and losses over time
+
+
+def earned_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actuarial.earned_premium(load_tables(spark, data_dir).policies)
+
+
+def ultimate_losses(spark: SparkSession, data_dir: str, as_of: date = expr.DEFAULT_AS_OF) -> DataFrame:
+    """Write the payment triangle, and project from it what each incident month will cost."""
+    t = load_tables(spark, data_dir)
+    triangle = actuarial.payment_triangle(t.claims, t.policies, t.claim_payments, as_of)
+    return actuarial.ultimate_losses(
+        storage.write_parquet(triangle, f"{storage.new_run_dir(spark, 'ultimate_losses')}/triangle"))
+
+
+def payment_wait_curves(spark: SparkSession, data_dir: str, as_of: date = expr.DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return actuarial.payment_wait_curves(t.claims, t.claim_payments, as_of)
+
+
 # Analytics
 
 
