@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script
+from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script, search
 from claimsight.plans import actuarial, catalog, dashboards, figures
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
@@ -671,22 +671,57 @@ def payment_wait_curves(spark: SparkSession, data_dir: str, as_of: date = expr.D
 # Analytics
 
 
+def _scored_claims(spark: SparkSession, data_dir: str, folds: int) -> tuple[DataFrame, DataFrame]:
+    """(scores, report) of a fraud model that never saw the held-out fold; both are stored."""
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "fraud_scoring")
+    features = storage.write_parquet(fraud.claim_features(ViewSet(t).claims_detail, t.policies), f"{run}/features")
+    scores = storage.write_parquet(fraud.score(fraud.train(features, folds), features), f"{run}/scores")
+    return scores, storage.write_parquet(fraud.score_report(scores, features, folds), f"{run}/report")
+
+
 def fraud_scoring(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Train on labeled claims outside the held-out fold and score every live claim.
 
-    The held-out area under the ROC curve is written next to the scores under the
-    shared root (``.../fraud_scoring/<run>/report``).
+    How well the scores rank the held-out claims is written next to them.
+    """
+    return _scored_claims(spark, data_dir, folds)[0]
+
+
+def fraud_score_report(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Score every live claim, and report how well that ranks the held-out ones."""
+    return _scored_claims(spark, data_dir, folds)[1]
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge customers registered more than once, and move their policies and claims.
+
+    Writes the map from old to surviving ids and the three changed tables; returns one row per person.
     """
     t = load_tables(spark, data_dir)
-    features = storage.write_parquet(
-        fraud.claim_features(ViewSet(t).claims_detail, t.policies),
-        f"{storage.new_run_dir(spark, 'fraud_features')}/features")
-    model = fraud.train(features, folds)
-    run = storage.new_run_dir(spark, "fraud_scoring")
-    spark.createDataFrame([(model.held_out_auc, model.held_out_positives)],
-                          "held_out_auc double, held_out_positives long") \
-        .write.mode("overwrite").parquet(f"{run}/report")
-    return storage.write_parquet(fraud.score(model, features), f"{run}/scores")
+    run = storage.new_run_dir(spark, "merge_customers")
+    people = storage.write_parquet(entity.surviving_ids(t.customers, entity.duplicate_customer_groups(t.customers)),
+                                   f"{run}/surviving_ids")
+    merged = storage.write_parquet(entity.merge_people(t.customers, people), f"{run}/people")
+    moved = storage.write_many({
+        f"{run}/tables/customers": entity.merged_table(t.customers, people, merged),
+        **{f"{run}/tables/{name}": entity.with_surviving_ids(t[name], people) for name in ("policies", "claims")}})
+    owned = [expr.live(moved[f"{run}/tables/{name}"][0]).groupBy("customer_id").agg(F.count("*").alias(name))
+             for name in ("policies", "claims")]
+    return merged.join(owned[0], "customer_id", "left").join(owned[1], "customer_id", "left") \
+        .na.fill(0, ["policies", "claims"])
+
+
+def index_claim_files(spark: SparkSession, data_dir: str) -> search.FileIndex:
+    """Write the word index of all claim files, to search it as often as needed."""
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "claim_file_index")
+    postings, files = search.index_files(t.claims, t.claim_payments)
+    return search.FileIndex(storage.write_parquet(postings, f"{run}/postings"), storage.write_parquet(files, f"{run}/files"))
+
+
+def search_claim_files(spark: SparkSession, data_dir: str, query: str = "water ceiling invoice", k: int = 20) -> DataFrame:
+    return index_claim_files(spark, data_dir).search(query, k)
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
