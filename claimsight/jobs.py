@@ -588,53 +588,54 @@ def bootstrap_warehouse(spark: SparkSession, csv_dir: str) -> DataFrame:
 FEED_FILE = "change_events.parquet"
 
 
-def _processor(spark: SparkSession, data_dir: str, state_dir: str | None, refresh=()):
+def _run_feed(spark: SparkSession, data_dir: str, state_dir: str | None, feed_dir: str | None, feed_glob: str,
+              max_files_per_trigger: int | None, refresh=()) -> feed.ChangeFeedProcessor:
+    """Take in all change files that are new since the last run with ``state_dir``."""
     state_dir = state_dir or storage.new_run_dir(spark, "stream")
-    return feed.ChangeFeedProcessor(spark, load_tables(spark, data_dir), state_dir, refresh)
-
-
-def _run_feed(spark: SparkSession, proc, feed_dir: str, feed_glob: str,
-              max_files_per_trigger: int | None) -> int | None:
-    proc.run(feed.read_feed_stream(spark, feed_dir, feed_glob, max_files_per_trigger))
-    return proc.last_committed()
-
-
-def _with_seq(df: DataFrame) -> DataFrame:
-    return df if "_seq" in df.columns else df.withColumn("_seq", F.lit(None).cast("bigint"))
+    proc = feed.ChangeFeedProcessor(spark, load_tables(spark, data_dir), state_dir, refresh)
+    proc.run(feed.read_feed_stream(spark, feed_dir or data_dir, feed_glob, max_files_per_trigger))
+    return proc
 
 
 def stream_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                    feed_dir: str | None = None, feed_glob: str = FEED_FILE,
                    max_files_per_trigger: int | None = None, table: str = "claims") -> DataFrame:
-    """Stream the feed into the six fed tables; returns the state of ``table``.
+    """Stream the feed into the six fed tables, write them, and return ``table``.
 
     Run again with the same ``state_dir`` to resume where the last run stopped.
     """
-    proc = _processor(spark, data_dir, state_dir)
-    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
-    return _with_seq(proc.table_state(table, last))
+    proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger)
+    run = storage.new_run_dir(spark, "stream_changes")
+    storage.write_parquet(proc.rejected(), f"{run}/quarantine")
+    written = storage.write_many({f"{run}/tables/{name}": proc.table_state(name) for name in schemas.FED_TABLES})
+    return written[f"{run}/tables/{table}"][0]
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                      feed_dir: str | None = None, feed_glob: str = FEED_FILE,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed; write and return the events that can't be applied, with reasons."""
+    proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger)
+    return storage.write_parquet(proc.rejected(), f"{storage.new_run_dir(spark, 'stream_quarantine')}/quarantine")
 
 
 def stream_kpi_claims(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                       feed_dir: str | None = None, feed_glob: str = FEED_FILE,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed and keep the monthly claims KPIs current after every batch."""
-    proc = _processor(spark, data_dir, state_dir, refresh=["kpi_claims"])
-    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
-    if last is None:
-        return ViewSet(load_tables(spark, data_dir)).kpi_claims
-    return proc.view("kpi_claims", last)
+    proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger, ["kpi_claims"])
+    last = proc.last_batch()
+    return ViewSet(proc.tables).kpi_claims if last is None else proc.view("kpi_claims", last)
 
 
 def refresh_on_change(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                       feed_dir: str | None = None, feed_glob: str = FEED_FILE,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed and refresh all twelve views after every applied batch."""
-    proc = _processor(spark, data_dir, state_dir, refresh=ALL_VIEWS)
-    last = _run_feed(spark, proc, feed_dir or data_dir, feed_glob, max_files_per_trigger)
-    views = ViewSet(load_tables(spark, data_dir)) if last is None else None
-    return reduce(lambda a, b: a.unionByName(b), [
-        (views[n] if views is not None else proc.view(n, last))
+    proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger, ALL_VIEWS)
+    last, landed = proc.last_batch(), ViewSet(proc.tables)
+    return reduce(DataFrame.unionByName, [
+        (landed[n] if last is None else proc.view(n, last))
         .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("view"), "row_count")
         for n in ALL_VIEWS])
 
@@ -642,10 +643,9 @@ def refresh_on_change(spark: SparkSession, data_dir: str, state_dir: str | None
 def change_lag_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                        feed_dir: str | None = None, feed_glob: str = FEED_FILE,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed and report events, late events and worst lag per table and minute."""
-    mon = feed.LagMonitor(spark, state_dir or storage.new_run_dir(spark, "lag_monitor"))
-    mon.run(feed.read_feed_stream(spark, feed_dir or data_dir, feed_glob, max_files_per_trigger))
-    return mon.result()
+    """Stream the feed; write and return events, late events and worst lag per table and minute."""
+    proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger)
+    return storage.write_parquet(feed.replication_lag(proc.events()), f"{storage.new_run_dir(spark, 'lag_monitor')}/minutes")
 
 
 # Premiums and losses over time

@@ -188,12 +188,13 @@ def apply_few(landed: DataFrame, events: DataFrame, table: str) -> DataFrame:
 
     Only touched rows are merged.  All others are passed on by joins with the touched keys
     alone, which the planner broadcasts if they are small, so the table is not shuffled.
+    Columns are those of ``merge_changes``.
     """
     images = parse_images(events, table)
     key = schemas.PRIMARY_KEY[table]
     touched = images.select(F.col("row_key").alias(key)).distinct()
     merged = merge_changes(landed.join(touched, key, "left_semi"), images, table)
-    return landed.join(touched, key, "left_anti").unionByName(merged.select(*landed.columns))
+    return merged.unionByName(landed.join(touched, key, "left_anti"), allowMissingColumns=True)
 
 
 def apply_changes(landed: DataFrame, events: DataFrame, table: str, tables=None) -> DataFrame:

@@ -1,39 +1,18 @@
-"""Streaming application of the change feed, with view refresh and a lag monitor.
+"""Streaming application of the change feed, with view refresh after every batch.
 
-The feed is read with Structured Streaming from a folder of change files and handled
-micro-batch by micro-batch in ``foreachBatch``.  Every batch ``N`` writes, under one
-state folder on shared storage:
+Structured Streaming reads the change files and keeps track of what was read.  Each
+micro-batch is added to a log of events on shared storage, in a folder of its own that a
+repeated batch replaces.  Everything else follows from the landed tables and the log by
+the same rules as in batch: copies count once, late events never replace newer images, and
+an update or delete whose insert is still to come takes effect when it arrives.  So neither batch
+boundaries nor restarts can change a result, and no state is kept beside the log.
 
-``delta/<table>/batch=N``   the new state of only the keys the batch touched;
-``base/<table>/batch=N``    a full copy of a table's state, written every
-                            ``compact_every`` batches (``compacted/batch=N`` marks it);
-``parked/batch=N``          valid updates/deletes whose key is not known yet (they are
-                            retried with every later batch, because an insert may still
-                            arrive; whatever is parked at the end is an orphan);
-``quarantine/batch=N``      events set aside as malformed, with their reason;
-``seen/batch=N``            the ``_seq`` of every event applied or set aside, so a copy
-                            arriving in a later batch has no second effect;
-``affected/batch=N``        claims whose curated row the batch may have changed;
-``views/<view>/batch=N``    refreshed views, when asked for (the claim-group KPIs
-                            are refreshed group by group, see ``incremental``);
-``commits/batch=N``         written last: batch N is complete.
-
-The state of a table after batch N is its latest base (or the landed table) with the
-rows of every later delta up to N taking the place of their keys: base rows are
-anti-joined against the (small) set of delta keys, so the base is scanned but never
-shuffled, and a batch writes only what changed.  A replayed batch (after a failure
-inside it) recomputes from the last complete batch before it and overwrites its own
-folders, so it has exactly one effect; Spark's own
-checkpoint under ``_checkpoint`` records which files belong to which batch.  Each
-batch reads its inputs back from storage, which also cuts the lineage.  Table state is
-keyed by ``_seq`` per row, so a late event (lower ``_seq`` than the applied one) never
-overwrites a newer image or revives a tombstone, and nothing is dropped for lateness.
+Tables are merged when they are read: only rows that the log names are touched, the rest of a landed table
+is passed on as it is.  Landing the applied tables anew (``apply_change_batch``) starts a fresh, short log.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +20,8 @@ from claimsight import schemas
 from claimsight.operators import cdc
 from claimsight.plans.views import CURATED_VIEWS, ViewSet
 from claimsight.sources import storage
-from claimsight.streaming import incremental
 from claimsight.sources.tables import Tables
-
-STAFF_TABLES = ["underwriters", "adjusters"]
+from claimsight.streaming import incremental
 
 
 def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet",
@@ -64,174 +41,87 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table stored at ``path``; None only if nothing was stored there yet."""
-    if not path_exists(spark, path):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 class ChangeFeedProcessor:
-    """Applies micro-batches of the feed to the six fed tables and refreshes views.
+    """Collects the feed, and gives the state of tables and views after any batch.
 
-    ``tables`` maps table names to the landed tables the feed starts from (the two
-    staff tables are used as given by the views).  ``refresh`` names the views to
-    recompute and write after every batch, from fully applied tables only.
+    ``tables`` are the landed tables that the feed starts from.  ``refresh`` names the
+    views to compute and write after every batch, all from the same applied tables.
     """
 
-    def __init__(self, spark: SparkSession, tables, state_dir: str, refresh=(),
-                 compact_every: int = 20, incremental_kpi: bool = True):
+    def __init__(self, spark: SparkSession, tables, state_dir: str, refresh=()):
         self.spark = spark
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
         self.refresh = list(refresh)
-        self.compact_every = compact_every
-        self.incremental_kpi = incremental_kpi
-        self._affected_written = None
-
-    # Locations
 
     def _p(self, *parts) -> str:
         return "/".join([self.state_dir, *parts])
 
-    def _latest_marker(self, folder: str, upto: int | None) -> int | None:
-        marks = _read_or_none(self.spark, self._p(folder))
-        if marks is None:
+    def events(self, upto: int | None = None) -> DataFrame:
+        """All events that have arrived, or those of the batches up to ``upto``."""
+        if not path_exists(self.spark, self._p("log")):
+            return self.spark.createDataFrame([], schemas.CHANGE_EVENTS_SCHEMA)
+        schema = schemas.CHANGE_EVENTS_SCHEMA.fieldNames()
+        log = self.spark.read.parquet(self._p("log"))
+        return (log if upto is None else log.filter(F.col("batch") <= upto)).select(*schema)
+
+    def last_batch(self) -> int | None:
+        """Number of the last batch, None before the first."""
+        if not path_exists(self.spark, self._p("log")):
             return None
-        if upto is not None:
-            marks = marks.filter(F.col("batch") <= upto)
-        return marks.agg(F.max("batch")).first()[0]
+        return self.spark.read.parquet(self._p("log")).agg(F.max("batch")).first()[0]
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        return self._latest_marker("commits", None if before is None else before - 1)
+    def table_state(self, table: str, batch: int | None = None) -> DataFrame:
+        """The landed ``table`` with the changes up to ``batch`` (default: all) applied."""
+        events = self.events(batch).filter(F.col("source_table") == table)
+        classified = cdc.classify_events(events, self.tables, [table])
+        return cdc.apply_few(self.tables[table], cdc.valid_events(classified), table)
 
-    def table_state(self, table: str, batch: int | None) -> DataFrame:
-        """State of ``table`` after ``batch`` (the landed table when ``batch`` is None)."""
-        if batch is None:
-            return self.tables[table]
-        key = schemas.PRIMARY_KEY[table]
-        cols = schemas.applied_schema(table).fieldNames()
-        base_batch = self._latest_marker("compacted", batch)
-        if base_batch is None:
-            base = self.tables[table]
-            if "_seq" not in base.columns:
-                base = base.withColumn("_seq", F.lit(None).cast("bigint"))
-        else:
-            base = self.spark.read.schema(schemas.applied_schema(table)).parquet(
-                self._p("base", table, f"batch={base_batch}"))
-        deltas = _read_or_none(self.spark, self._p("delta", table))
-        if deltas is None:
-            return base.select(*cols)
-        deltas = deltas.filter((F.col("batch") <= batch)
-                               & (F.col("batch") > (-1 if base_batch is None else base_batch)))
-        latest = deltas.groupBy(key).agg(
-            F.max_by(F.struct(*cols), F.col("batch")).alias("_r")).select("_r.*")
-        changed = latest.select(key)
-        return base.select(*cols).join(changed, key, "left_anti").unionByName(latest)
-
-    def state(self, batch: int | None) -> dict[str, DataFrame]:
-        out = {t: self.table_state(t, batch) for t in schemas.FED_TABLES}
-        for t in STAFF_TABLES:
-            out[t] = self.tables[t]
-        return out
+    def rejected(self) -> DataFrame:
+        """Events that can't be applied, with their reason.  Orphans leave once their insert arrives."""
+        return cdc.quarantine(cdc.classify_events(self.events(), self.tables))
 
     def view(self, name: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(self._p("views", name, f"batch={batch}"))
 
-    # Batch handling
-
-    def _write(self, df: DataFrame, *parts) -> None:
-        df.write.mode("overwrite").parquet(self._p(*parts))
+    def _applied(self, batch: int) -> dict[str, DataFrame]:
+        """All eight tables after ``batch``.  The events to apply are checked once and stored."""
+        if batch < 0:
+            return {name: self.tables[name] for name in schemas.TABLES}
+        path = self._p("valid", f"batch={batch}")
+        if not path_exists(self.spark, path):
+            storage.write_parquet(cdc.valid_events(cdc.classify_events(self.events(batch), self.tables)), path)
+        valid = self.spark.read.parquet(path)
+        return {name: cdc.apply_few(self.tables[name], valid, name) if name in schemas.FED_TABLES
+                else self.tables[name] for name in schemas.TABLES}
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev = self.last_committed(before=batch_id)
-        current = self.state(prev)
-        feed_cols = schemas.CHANGE_EVENTS_SCHEMA.fieldNames()
-        arrived = batch_df.select(*feed_cols)
-        seen = _read_or_none(spark, self._p("seen"))
-        if seen is not None and prev is not None:
-            seen = seen.filter(F.col("batch") <= prev).select("_seq")
-            arrived = arrived.join(seen, "_seq", "left_anti")
-        parked = None
-        if prev is not None:
-            parked = _read_or_none(spark, self._p("parked", f"batch={prev}"),
-                                   schemas.CHANGE_EVENTS_SCHEMA)
-        candidates = arrived if parked is None else arrived.unionByName(parked)
-
-        classified = cdc.classify_events(candidates, current)
-        self._write(classified, "classified", f"batch={batch_id}")
-        classified = spark.read.parquet(self._p("classified", f"batch={batch_id}"))
-
-        valid = cdc.valid_events(classified)
-        is_orphan = F.col("reason") == "orphan"
+        """Take in one micro-batch.  The same batch again, as after a failure inside it, has one effect."""
         batch = f"batch={batch_id}"
-        writes = {}
-        for t in schemas.FED_TABLES:
-            key = schemas.PRIMARY_KEY[t]
-            events = cdc.parse_images(valid, t)
-            touched = current[t].join(
-                events.select(F.col("row_key").alias(key)).distinct(), key, "left_semi")
-            writes[self._p("delta", t, batch)] = cdc.merge_changes(
-                touched, events, t, earliest_arrival=True)
-        writes[self._p("parked", batch)] = classified.filter(is_orphan).select(*feed_cols)
-        writes[self._p("quarantine", batch)] = cdc.quarantine(classified.filter(~is_orphan))
-        writes[self._p("seen", batch)] = classified.filter(
-            F.col("reason").isNull() | ~is_orphan).select("_seq")
-        storage.write_many(writes)
-
-        if (batch_id + 1) % self.compact_every == 0:
-            storage.write_many({self._p("base", t, batch): self.table_state(t, batch_id)
-                                for t in schemas.FED_TABLES})
-            self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
-                        "compacted", batch)
-        if self.refresh:
-            new_state = self.state(batch_id)
-            views = ViewSet(Tables(spark, "", new_state))
-            # Curated views first; the KPI views stacked on them then read the stored
-            # curated rows instead of repeating their joins once per KPI view.
-            curated_names = [n for n in self.refresh if n in CURATED_VIEWS]
-            written = storage.write_many({self._p("views", n, batch): views[n]
-                                          for n in curated_names})
-            views.use({n: written[self._p("views", n, batch)][0] for n in curated_names})
-            frames = {}
-            for name in self.refresh:
-                if name in CURATED_VIEWS:
-                    continue
-                if name in incremental.BY_CLAIM_GROUP and self.incremental_kpi:
-                    frames[self._p("views", name, batch)] = self._by_claim_group(
-                        name, views, prev, current, new_state, batch)
-                else:
-                    frames[self._p("views", name, batch)] = views[name]
-            storage.write_many(frames)
-        self._write(spark.range(1).select(F.lit(batch_id).alias("batch_id")),
-                    "commits", batch)
-
-    def _by_claim_group(self, name: str, views: ViewSet, prev: int | None, current: dict,
-                        new_state: dict, batch: str) -> DataFrame:
-        """A claim-group KPI view after this batch, recomputing only the groups it moved."""
-        view = incremental.BY_CLAIM_GROUP[name]
-        prev_path = None if prev is None else self._p("views", name, f"batch={prev}")
-        if prev_path is None or not path_exists(self.spark, prev_path):
-            # Nothing to carry over: the first refresh is a full computation.
-            return views[name]
-        previous = self.spark.read.parquet(prev_path)
-        return incremental.refresh_groups(view, previous, current, new_state,
-                                          self._affected(current, new_state, batch))
-
-    def _affected(self, current: dict, new_state: dict, batch: str) -> DataFrame:
-        """Claims this batch may have changed, written once and shared by the views."""
-        path = self._p("affected", batch)
-        if self._affected_written != batch:
-            touched = {t: self.spark.read.parquet(self._p("delta", t, batch))
-                       .select(schemas.PRIMARY_KEY[t]) for t in schemas.FED_TABLES}
-            self._write(incremental.affected_claims(current, new_state, touched),
-                        "affected", batch)
-            self._affected_written = batch
-        return self.spark.read.parquet(path)
-
-    # Running
+        arrived = storage.write_parquet(batch_df, self._p("log", batch))
+        if not self.refresh:
+            return
+        valid = cdc.valid_events(cdc.classify_events(self.events(batch_id), self.tables))
+        storage.write_parquet(valid, self._p("valid", batch))
+        before, after = self._applied(batch_id - 1), self._applied(batch_id)
+        views = ViewSet(Tables(self.spark, "", after))
+        # Curated views first; the KPI views stacked on them then read the stored rows.
+        curated = [n for n in self.refresh if n in CURATED_VIEWS]
+        written = storage.write_many({self._p("views", n, batch): views[n] for n in curated})
+        views.use({n: written[self._p("views", n, batch)][0] for n in curated})
+        others = [n for n in self.refresh if n not in CURATED_VIEWS]
+        by_group = [n for n in others if n in incremental.BY_CLAIM_GROUP
+                    and path_exists(self.spark, self._p("views", n, f"batch={batch_id - 1}"))]
+        frames = {self._p("views", n, batch): views[n] for n in others if n not in by_group}
+        if by_group:
+            touched = {t: arrived.filter(F.col("source_table") == t)
+                       .select(F.col("row_key").alias(schemas.PRIMARY_KEY[t])).distinct() for t in schemas.FED_TABLES}
+            affected = storage.write_parquet(
+                incremental.affected_claims(before, after, touched), self._p("affected", batch))
+            for name in by_group:
+                frames[self._p("views", name, batch)] = incremental.refresh_groups(
+                    incremental.BY_CLAIM_GROUP[name], self.view(name, batch_id - 1), before, after, affected)
+        storage.write_many(frames)
 
     def run(self, stream: DataFrame, available_now: bool = True,
             processing_time: str = "60 seconds"):
@@ -245,66 +135,16 @@ class ChangeFeedProcessor:
             query.awaitTermination()
         return query
 
-    def rejected(self) -> DataFrame:
-        """Everything set aside so far: malformed events, plus parked orphans."""
-        last = self.last_committed()
-        q = _read_or_none(self.spark, self._p("quarantine"))
-        parts = [] if q is None else [q.drop("batch").distinct()]
-        if last is not None:
-            parked = self.spark.read.schema(schemas.CHANGE_EVENTS_SCHEMA).parquet(
-                self._p("parked", f"batch={last}"))
-            parts.append(parked.select("_seq", "source_table", "row_key", "_op",
-                                       F.lit("orphan").alias("reason")))
-        return reduce(lambda a, b: a.unionByName(b), parts)
-
 
-class LagMonitor:
-    """Per (table, arrival minute): events, events later than 60 s, worst lag.
+def replication_lag(events: DataFrame, late_after_seconds: int = 60) -> DataFrame:
+    """Per table and arrival minute: events, events later than a minute, and the worst lag in seconds.
 
-    Each batch keeps the first copy of every ``_seq`` not seen before, writes its
-    ``_seq`` to a log and its per-minute partial aggregates; the result combines the
-    partials of all complete batches (sums and maxima merge exactly).
+    Copies of an event count once, when the first of them arrived.
     """
-
-    def __init__(self, spark: SparkSession, state_dir: str, late_after_seconds: int = 60):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.late = late_after_seconds
-
-    def _p(self, *parts) -> str:
-        return "/".join([self.state_dir, *parts])
-
-    def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        commits = _read_or_none(spark, self._p("commits"))
-        prev = None if commits is None else commits.filter(F.col("batch") < batch_id) \
-            .agg(F.max("batch")).first()[0]
-        ev = cdc.dedupe_events(batch_df.select("_seq", "_ts", "received_at", "source_table"))
-        seen = _read_or_none(spark, self._p("seen"))
-        if seen is not None and prev is not None:
-            ev = ev.join(seen.filter(F.col("batch") <= prev).select("_seq"), "_seq", "left_anti")
-        ev.select("_seq").write.mode("overwrite").parquet(self._p("seen", f"batch={batch_id}"))
-        lag = F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("received_at")) / F.lit(1e6)
-        partial = ev.select("source_table", F.date_trunc("minute", F.col("received_at"))
-                            .cast("timestamp_ntz").alias("minute"), lag.alias("lag")) \
-            .groupBy("source_table", "minute") \
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("lag") > self.late).alias("late_events"),
-                 F.max("lag").alias("max_lag_seconds"))
-        partial.write.mode("overwrite").parquet(self._p("partials", f"batch={batch_id}"))
-        spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
-            .parquet(self._p("commits", f"batch={batch_id}"))
-
-    def run(self, stream: DataFrame):
-        query = stream.writeStream.foreachBatch(self.process) \
-            .option("checkpointLocation", self._p("_checkpoint")) \
-            .trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-
-    def result(self) -> DataFrame:
-        commits = self.spark.read.parquet(self._p("commits")).select("batch")
-        partials = self.spark.read.parquet(self._p("partials")).join(commits, "batch", "left_semi")
-        return partials.groupBy("source_table", "minute").agg(
-            F.sum("events").alias("events"), F.sum("late_events").alias("late_events"),
-            F.max("max_lag_seconds").alias("max_lag_seconds"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("received_at")) / F.lit(1e6)
+    minute = F.date_trunc("minute", F.col("received_at")).cast("timestamp_ntz")
+    first = cdc.dedupe_events(events.select("_seq", "_ts", "received_at", "source_table"))
+    return first.select("source_table", minute.alias("minute"), lag.alias("lag")) \
+        .groupBy("source_table", "minute").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if(F.col("lag") > late_after_seconds).alias("late_events"),
+            F.max("lag").alias("max_lag_seconds"))

@@ -10,9 +10,14 @@ from claimsight import jobs, schemas
 from claimsight.operators import cdc
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources.tables import Tables, load_tables
+from claimsight.sources import storage
 from claimsight.streaming import feed
 
-from compare import assert_frames_equal
+
+def assert_same(a, b):
+    """Both hold the same rows; each is computed once."""
+    rows = lambda df: sorted(map(str, df.select(*a.columns).collect()))
+    assert rows(a) == rows(b)
 
 
 def split_feed(src_dir, out_dir, parts, only=None):
@@ -36,7 +41,8 @@ def split_feed(src_dir, out_dir, parts, only=None):
 def batch_result(spark, small_dir):
     t = load_tables(spark, small_dir)
     applied, _ = cdc.apply_feed(t, t.change_events)
-    return t, applied
+    written = storage.write_many({f"{storage.new_run_dir(spark, 'test')}/{name}": df for name, df in applied.items()})
+    return t, {name: stored for name, (stored, _) in zip(applied, written.values())}
 
 
 def test_stream_in_many_batches_with_restart_equals_batch(spark, small_dir, tmp_path, batch_result):
@@ -49,10 +55,10 @@ def test_stream_in_many_batches_with_restart_equals_batch(spark, small_dir, tmp_
     split_feed(small_dir, feed_dir, 5, only={2, 3, 4})
     jobs.stream_changes(spark, small_dir, state, feed_dir, "*.parquet", 1)
     proc = feed.ChangeFeedProcessor(spark, t, state)
-    last = proc.last_committed()
+    last = proc.last_batch()
     assert last == 4
     for name in schemas.FED_TABLES:
-        assert_frames_equal(proc.table_state(name, last), applied[name])
+        assert_same(proc.table_state(name, last), applied[name])
 
 
 def test_replayed_batch_has_one_effect(spark, small_dir, tmp_path, batch_result):
@@ -69,14 +75,46 @@ def test_replayed_batch_has_one_effect(spark, small_dir, tmp_path, batch_result)
     proc.process(read(files[2]), 2)
     proc.process(read(files[0]), 3)  # copies of already applied events arrive again
     for name in schemas.FED_TABLES:
-        assert_frames_equal(proc.table_state(name, 3), applied[name])
+        assert_same(proc.table_state(name, 3), applied[name])
+
+
+def test_quarantine_after_restarts_and_files_out_of_order(spark, small_dir, tmp_path):
+    feed_dir, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    for part in (4, None):
+        split_feed(small_dir, feed_dir, 5, only=None if part is None else {part})
+        got = jobs.stream_quarantine(spark, small_dir, state, feed_dir, "*.parquet", 2)
+    assert_same(got, jobs.quarantine_bad_changes(spark, small_dir))
+
+
+def test_orphans_take_effect_when_their_insert_arrives(spark, small_dir, tmp_path, batch_result):
+    t, _ = batch_result
+    inserts = t.change_events.filter("source_table = 'claims' and _op = 'I' and row_image like '%}'").dropDuplicates(["row_key"])
+    updates = inserts.withColumns({"_op": F.lit("U"), "_seq": F.col("_seq") + 10**9})
+    proc = feed.ChangeFeedProcessor(spark, t, str(tmp_path / "state"))
+    proc.process(updates, 0)
+    waiting = proc.rejected().collect()
+    assert len(waiting) == inserts.count() > 0 and {r.reason for r in waiting} == {"orphan"}
+    proc.process(inserts, 1)
+    assert proc.rejected().count() == 0
+    assert proc.table_state("claims").filter(F.col("_seq") > 10**9).count() == len(waiting)
+
+
+def test_an_event_older_than_the_landing_keeps_the_landed_arrival(spark, small_dir, tmp_path, batch_result):
+    t, _ = batch_result
+    old = t.change_events.filter("source_table = 'claims' and _op = 'U'").join(
+        t.claims.select(F.col("claim_id").alias("row_key")), "row_key", "left_semi") \
+        .select(*schemas.CHANGE_EVENTS_SCHEMA.fieldNames()).withColumn("received_at", F.lit("2020-01-01 00:00:00").cast("timestamp_ntz"))
+    proc = feed.ChangeFeedProcessor(spark, t, str(tmp_path / "state"))
+    proc.process(old, 0)
+    keys = ["claim_id", "_inserted_at"]
+    assert_same(proc.table_state("claims").select(*keys), t.claims.select(*keys))
 
 
 def test_stream_kpi_claims_equals_kpi_over_applied_tables(spark, small_dir, tmp_path, batch_result):
     t, applied = batch_result
     got = jobs.stream_kpi_claims(spark, small_dir, str(tmp_path / "state"))
     want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
-    assert_frames_equal(got, want.kpi_claims)
+    assert_same(got, want.kpi_claims)
 
 
 def test_lag_monitor_counts_each_event_once(spark, small_dir, tmp_path):
@@ -96,7 +134,7 @@ def test_incremental_claims_kpis_over_many_batches(spark, small_dir, tmp_path, b
     split_feed(small_dir, feed_dir, 4, only={2, 3})
     got = jobs.stream_kpi_claims(spark, small_dir, state, feed_dir, "*.parquet", 1)
     want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
-    assert_frames_equal(got, want.kpi_claims)
+    assert_same(got, want.kpi_claims)
 
 
 def test_refreshed_views_equal_views_over_applied_tables(spark, small_dir, tmp_path,
@@ -107,7 +145,7 @@ def test_refreshed_views_equal_views_over_applied_tables(spark, small_dir, tmp_p
     proc = feed.ChangeFeedProcessor(spark, load_tables(spark, small_dir),
                                     str(tmp_path / "state"), refresh=ALL_VIEWS)
     proc.run(feed.read_feed_stream(spark, feed_dir, "*.parquet", 1))
-    last = proc.last_committed()
+    last = proc.last_batch()
     want = ViewSet(Tables(spark, small_dir, {**{n: t[n] for n in schemas.TABLES}, **applied}))
     for name in ALL_VIEWS:
-        assert_frames_equal(proc.view(name, last), want[name])
+        assert_same(proc.view(name, last), want[name])
