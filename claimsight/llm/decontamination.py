@@ -96,7 +96,7 @@ class PhraseIndex:
         checked = self.space.store(
             checked.withColumn("phrases", F.flatten(F.transform("candidates", exact))).withColumn("close", F.filter("candidates", near)).select(
                 "doc_id", F.xxhash64("text").alias("text_key"), "n_words",
-                F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("bigint").alias("n_hit"),
+                F.coalesce(F.array_size(F.array_distinct(places)), F.lit(0)).cast("bigint").alias("n_hit"),
                 F.transform("phrases", lambda c: c["window"]).alias("exact_windows"),
                 F.transform("close", lambda c: c["window"]).alias("near_windows")), "checked")
 

@@ -69,5 +69,5 @@ class RepeatedLines:
         rest = F.array_join(F.transform(others, lambda place: F.get("lines", place)), "\n")
         return split.select(
             "document", "doc_id", F.size("lines").cast("bigint").alias("n_lines"),
-            F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+            F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
             F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest).alias("kept"))

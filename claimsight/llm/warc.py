@@ -143,6 +143,8 @@ def read_captures(space: Workspace, folder: str) -> DataFrame:
         .join(of_response("metadata", "fields"), "record_id", "left")
     payloads = captures.filter("type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
         F.first("payload_bytes").alias("full_bytes"), F.first("metadata").alias("original"))
+    # Responses refer to nothing. A key of their own, which no payload has, spreads them over all tasks.
+    captures = captures.withColumn("refers_to", F.coalesce("refers_to", F.concat(F.lit("none "), "record_id")))
     return captures.join(payloads, "refers_to", "left").select(
         F.struct("record_id", "type", "target_uri", "date", "digest",
                  F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes")).alias("response"),

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+import pytest
+
 from claimsight.llm import jobs
 from claimsight.llm.decontamination import PhraseIndex
 from claimsight.llm.workspace import Workspace
@@ -30,12 +32,16 @@ def brute_force(docs, items, size=10):
     return sorted(out)
 
 
-def test_whole_table(spark, sf_dir):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_whole_table(spark, sf_dir, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
     read = lambda name, key: [tuple(r) for r in spark.read.parquet(f"{sf_dir}/{name}.parquet").select(key, "text").collect()]
     got = sorted(tuple(r)[:6] for r in jobs.benchmark_leaks(spark, sf_dir).collect())
     expected = brute_force(read("documents", "doc_id"), read("benchmark", "item_id"))
     assert got == expected
     assert any(row[5] for row in expected)
+    spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_odd_rows(spark, tmp_path):

@@ -2,6 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from claimsight.llm import jobs
 from claimsight.llm.line_dedup import RepeatedLines
 from claimsight.llm.workspace import Workspace
@@ -51,6 +53,10 @@ def test_empty_table(spark):
     assert lines.remove_from(docs).count() == 0
 
 
-def test_whole_table(spark, sf_dir):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_whole_table(spark, sf_dir, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
     docs = [tuple(r) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, jobs.line_dedup(spark, sf_dir).collect())) == brute_force(docs)
+    spark.conf.set("spark.sql.ansi.enabled", before)

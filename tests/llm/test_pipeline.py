@@ -27,3 +27,14 @@ def test_empty_and_odd_rows(spark, small_dir):
         for _, stage in corpus_pipeline.STAGES:
             docs = space.store(stage(spark, docs, small_dir), "stage")
         assert docs.count() == left
+
+
+def test_rows_without_an_id_are_judged_too(spark, small_dir):
+    schema = spark.read.parquet(f"{small_dir}/documents.parquet").schema
+    leaked = max((r.text for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect() if r.text), key=len)
+    good = "The house of the man is in the town, and it was built for him. " + " ".join(f"Word{k} sees thing{k} near place{k}." for k in range(60))
+    docs = spark.createDataFrame([(None, good, "en", "a", 0), (None, f"{good} {leaked}", "en", "a", 0), (4, good, "en", "a", 0), (4, leaked, "en", "a", 0)], schema)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, small_dir).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 4] and {r.text for r in left} == {good}
+    bad = spark.createDataFrame([(None, good, "en", "a", 0), (4, good, "en", "a", 0), (4, "too short", "en", "a", 0), (None, None, "en", "a", 0)], schema)
+    assert {r.text for r in corpus_pipeline.keep_good(spark, bad, small_dir).collect()} == {good}
