@@ -17,12 +17,24 @@ from claimsight.llm.quality import LabelModel, base_failed, measure, with_votes
 from claimsight.llm.workspace import Workspace, key_batches
 
 
+def by_content(docs: DataFrame) -> DataFrame:
+    """`docs` with a key of id and text as `doc_id`, so that rows are judged by what they say.
+
+    Rows that share an id, or have none, then don't share a verdict. Equal rows do.
+    """
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """`docs` without the rows whose key by content is in `found`."""
+    return docs.join(found.select(F.col("doc_id").alias("found")), F.xxhash64("doc_id", "text") == F.col("found"), "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules together find good, and rows without an id."""
-    voted = Workspace(spark, "pipeline-quality").store(with_votes(measure(docs).drop("document")), "votes")
+    """Documents that the quality rules together find good."""
+    voted = Workspace(spark, "pipeline-quality").store(with_votes(measure(by_content(docs)).drop("document")), "votes")
     model = LabelModel.fit(voted.filter(~base_failed()))
-    rejected = voted.filter(base_failed() | (model.probability() < 0.5)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, voted.filter(base_failed() | (model.probability() < 0.5)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies, and all others."""
+    """The first document of each group of near copies, and all others. Rows without an id stay."""
     groups = NearDuplicates(Workspace(spark, "pipeline-near-duplicates"), docs).groups()
     return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -42,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     space = Workspace(spark, "pipeline-decontamination")
-    found = space.store_last(PhraseIndex(space, docs, read(spark, data_dir, "benchmark")).matches().filter("n_hit > 0").select("doc_id"), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    index = PhraseIndex(space, by_content(docs), read(spark, data_dir, "benchmark"))
+    return without(docs, space.store_last(index.matches().filter("n_hit > 0").select("doc_id"), "leaks"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
