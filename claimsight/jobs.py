@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimsight import schemas
 from claimsight.functions import expr
 from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script, search
-from claimsight.plans import actuarial, catalog, dashboards, figures
+from claimsight.plans import actuarial, catalog, dashboards, figures, kpi_history
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
 from claimsight.sources.tables import Tables, load_tables
@@ -252,12 +252,7 @@ def risk_insights_page(spark: SparkSession, data_dir: str, product=None) -> Data
 
 def dashboard_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all four pages from one state of the tables; writes every report in full."""
-    run = storage.new_run_dir(spark, "dashboards")
-
-    def store(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        written = storage.write_many({f"{run}/{name}": df for name, df in frames.items()})
-        return {name: written[f"{run}/{name}"][0] for name in frames}
-
+    store = storage.store_in(storage.new_run_dir(spark, "dashboards"))
     return figures.dashboard_figures(figures.store_pages(load_tables(spark, data_dir), store))
 
 
@@ -404,6 +399,22 @@ def change_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_parquet(trail, f"{storage.new_run_dir(spark, 'audit_trail')}/trail")
 
 
+def kpi_claims_incremental(spark: SparkSession, data_dir: str, batch_seconds: int = 86400) -> DataFrame:
+    """Take the feed batch by batch, by arrival, and keep the monthly claims KPIs current.
+
+    Writes the KPI table as it is after every batch, and returns the last one.
+    """
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "kpi_claims_incremental")
+    changes = _valid_changes(t)
+    spans = storage.write_parquet(kpi_history.kpi_claims_history(
+        ViewSet(t).claims_detail, t, changes, storage.store_in(f"{run}/parts"), batch_seconds), f"{run}/spans")
+    batches = spans.select(F.col("since").alias("batch")).distinct()
+    after_each = spans.join(batches, (F.col("since") <= F.col("batch")) & (F.col("batch") < F.col("until")))
+    after_each.drop("since", "until").write.partitionBy("batch").parquet(f"{run}/kpi_claims")
+    return spans.filter(F.col("until") == kpi_history.OPEN_END).drop("since", "until")
+
+
 # Table mutations.  Each takes a DataFrame of requests, writes the rewritten table(s)
 # to a fresh folder under the shared root, and returns the per-request outcome.
 
@@ -480,8 +491,7 @@ def run_change_script(spark: SparkSession, data_dir: str, changes: script.Change
     run = storage.new_run_dir(spark, "change_script")
 
     def store(stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        written = storage.write_many({f"{run}/{stage}/{name}": df for name, df in frames.items()})
-        return {name: written[f"{run}/{stage}/{name}"][0] for name in frames}
+        return storage.store_in(f"{run}/{stage}")(frames)
 
     result = script.run_script(t, changes, store)
     store("report", {"refused": result.refused})

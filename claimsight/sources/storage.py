@@ -70,3 +70,12 @@ def write_many(frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str,
         futures = {path: pool.submit(write_parquet_counted, df, path)
                    for path, df in frames.items()}
         return {path: f.result() for path, f in futures.items()}
+
+
+def store_in(folder: str):
+    """A function that writes named tables under ``folder`` and returns them as read back."""
+    def store(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        written = write_many({f"{folder}/{name}": df for name, df in frames.items()})
+        return {name: written[f"{folder}/{name}"][0] for name in frames}
+
+    return store
