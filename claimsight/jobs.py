@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimsight import schemas
 from claimsight.functions import expr
 from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script, search
-from claimsight.plans import actuarial, catalog, dashboards, figures, kpi_history
+from claimsight.plans import actuarial, catalog, dashboards, figures, kpi_history, segments
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
 from claimsight.sources.tables import Tables, load_tables
@@ -678,6 +678,20 @@ def payment_wait_curves(spark: SparkSession, data_dir: str, as_of: date = expr.D
     return actuarial.payment_wait_curves(t.claims, t.claim_payments, as_of)
 
 
+def loss_segments(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return segments.loss_segments(segments.policy_losses(t.policies, t.customers, t.claims), k)
+
+
+def technical_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the relativities per factor and level, and price every policy by them."""
+    t = load_tables(spark, data_dir)
+    losses = segments.policy_losses(t.policies, t.customers, t.claims)
+    rates = spark.createDataFrame(segments.relativities(losses), "factor string, level string, relativity double")
+    return segments.technical_premiums(losses, storage.write_parquet(
+        rates, f"{storage.new_run_dir(spark, 'technical_premiums')}/relativities"))
+
+
 # Analytics
 
 
