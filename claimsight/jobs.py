@@ -616,9 +616,10 @@ def stream_changes(spark: SparkSession, data_dir: str, state_dir: str | None = N
     """
     proc = _run_feed(spark, data_dir, state_dir, feed_dir, feed_glob, max_files_per_trigger)
     run = storage.new_run_dir(spark, "stream_changes")
-    storage.write_parquet(proc.rejected(), f"{run}/quarantine")
-    written = storage.write_many({f"{run}/tables/{name}": proc.table_state(name) for name in schemas.FED_TABLES})
-    return written[f"{run}/tables/{table}"][0]
+    checked = storage.write_parquet(cdc.classify_events(proc.events(), proc.tables), f"{run}/checked")
+    storage.write_parquet(cdc.quarantine(checked), f"{run}/quarantine")
+    return storage.store_in(f"{run}/tables")({
+        name: cdc.apply_few(proc.tables[name], cdc.valid_events(checked), name) for name in schemas.FED_TABLES})[table]
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, state_dir: str | None = None,
