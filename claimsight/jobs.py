@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsight import schemas
 from claimsight.functions import expr
-from claimsight.operators import audit, cdc, entity, fraud, history, mutations, rules, script, search
+from claimsight.operators import audit, cdc, entity, fraud, fraud_network, history, mutations, rules, script, search
 from claimsight.plans import actuarial, catalog, dashboards, figures, kpi_history, segments
 from claimsight.plans.views import ALL_VIEWS, ViewSet
 from claimsight.sources import csv_io, landing, storage
@@ -718,6 +718,15 @@ def fraud_score_report(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     return _scored_claims(spark, data_dir, folds)[1]
 
 
+def fraud_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every live claim by its closeness to known fraud, through what it shares with other claims."""
+    t = load_tables(spark, data_dir)
+    run = storage.new_run_dir(spark, "fraud_network")
+    return fraud_network.network_scores(
+        t.claims, fraud_network.named_entities(t.claims, t.customers, t.claim_payments),
+        lambda rows, name: storage.write_parquet(rows, f"{run}/{name}"))
+
+
 def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge customers registered more than once, and move their policies and claims.
 
