@@ -59,3 +59,17 @@ def test_repeated_rows_and_missing_ids(spark):
     got = NearDuplicates(Workspace(spark, "test"), docs).groups().collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, None), (5, 5), (5, 5), (7, 5)]
     assert NearDuplicates(Workspace(spark, "test"), docs.limit(0)).groups().count() == 0
+
+
+def test_no_table_goes_through_the_driver(spark):
+    plans = []
+
+    class Watched(Workspace):
+        def store(self, rows, name):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return super().store(rows, name)
+
+    docs = spark.createDataFrame([(i, f"a b c d e f g h i j k l {i % 3}") for i in range(9)], "doc_id long, text string")
+    assert {r.component_id for r in NearDuplicates(Watched(spark, "test"), docs, 2).groups().collect()} == {0}
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
