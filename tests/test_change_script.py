@@ -139,3 +139,18 @@ def test_events_lead_to_the_same_rows(spark, small_dir, case, tmp_path):
         assert contents(cdc.apply_changes(landed[name], result.events, name).collect(), name) == contents(few, name)
     refused = {(row.step, row.row_key): row.requests for row in result.refused.collect()}
     assert refused["policy_status", 10**9 + 7] == 2
+
+
+def test_a_large_table_is_shuffled_once(spark, small_dir):
+    tables = load_tables(spark, small_dir)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        applied = cdc.apply_few(tables["claims"], tables.change_events, "claims")
+        plan = applied._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("FileScan parquet [claim_id") == 1
