@@ -38,3 +38,9 @@ def test_rows_without_an_id_are_judged_too(spark, small_dir):
     assert sorted(r.doc_id or 0 for r in left) == [0, 4] and {r.text for r in left} == {good}
     bad = spark.createDataFrame([(None, good, "en", "a", 0), (4, good, "en", "a", 0), (4, "too short", "en", "a", 0), (None, None, "en", "a", 0)], schema)
     assert {r.text for r in corpus_pipeline.keep_good(spark, bad, small_dir).collect()} == {good}
+
+
+def test_ids_of_near_copies_do_not_go_through_the_driver(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
