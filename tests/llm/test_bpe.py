@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from claimsight.llm import jobs
 from claimsight.llm.bpe import Decoder, Encoder, encode_documents
+from claimsight.llm.shingles import slices
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", "x" * 5000, "a <|endoftext|>b<|startoftext|>", "ΑΣ ΟΔΟΣ İ", "it's I'LL é", "\x1c\x85\xa0 \t", "1²½ 😀!!", None]
@@ -58,3 +59,10 @@ def test_whole_table(spark, small_dir, library):
         ids = library.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))))
     assert sorted(map(tuple, jobs.bpe_round_trip(spark, small_dir).collect())) == sorted(expected)
+
+
+def test_long_batches_are_worked_on_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 100] * 8000})
+    parts = list(slices(batch))
+    assert sum(part.num_rows for part in parts) == 8000
+    assert max(part.nbytes for part in parts) < 1_100_000
