@@ -73,3 +73,28 @@ def test_no_table_goes_through_the_driver(spark):
     assert {r.component_id for r in NearDuplicates(Watched(spark, "test"), docs, 2).groups().collect()} == {0}
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_loose_relatives_of_a_large_family_are_not_compared_one_by_one(spark):
+    base, n = [f"w{k}" for k in range(150)], 400
+
+    def edited(i, count):
+        words = list(base)
+        for k in range(count):
+            words[(i * 7 + k * 150 // count) % 150] = f"edit{i}-{k}"
+        return " ".join(words)
+
+    # Made up for the test: half of the documents are linked, the others are 70 % like the first ones.
+    rows = [(i, edited(i, 2 if i % 2 else 13)) for i in range(n)]
+    rows += [(n, f"{rows[0][1]} more"), (n + 1, " ".join(rows[2][1].split()[:-3]))]
+    compared = []
+
+    class Counted(NearDuplicates):
+        def _links(self, pairs, *others):
+            compared.append(pairs.count())
+            return super()._links(pairs, *others)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counted(Workspace(spark, "test"), docs, 2).groups()
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 2)
+    assert sum(compared) < 20 * n
