@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from random import Random
 
 from claimsight.llm import jobs
 from claimsight.llm.near_duplicates import NearDuplicates
@@ -98,3 +99,27 @@ def test_loose_relatives_of_a_large_family_are_not_compared_one_by_one(spark):
     got = Counted(Workspace(spark, "test"), docs, 2).groups()
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 2)
     assert sum(compared) < 20 * n
+
+
+def test_a_phrase_in_common_does_not_bring_a_family_together(spark):
+    random, n = Random(1), 400
+
+    def edited(i, count):
+        words = [f"w{k}" for k in range(150)]
+        for k in random.sample(range(0, 140, 2), count):
+            words[k] = f"edit{i}-{k}"
+        return " ".join([*words, "this", "or" if i % 4 < 2 else "that", "end"])
+
+    # Made up for the test: half of the documents are linked, the others just miss that. Two endings are common.
+    rows = [(i, edited(i, 3 if i % 2 else 8)) for i in range(n)]
+    compared = []
+
+    class Counted(NearDuplicates):
+        def _links(self, pairs, *others):
+            compared.append(pairs.count())
+            return super()._links(pairs, *others)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counted(Workspace(spark, "test"), docs, 2).groups()
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 2)
+    assert compared[-1] < 20 * n
